@@ -22,6 +22,7 @@ from tillsight.functions import (
     category_label,
     day_part,
     parse_decimal,
+    sale_instant,
     sale_local_time,
 )
 from tillsight.settings import BAND_WIDTH, DEFAULT_CASHIER, DEFAULT_ZONE, RAW_COLUMNS
@@ -126,6 +127,13 @@ def clean_sales_all_cashiers(raw: DataFrame, zone: str | Column = DEFAULT_ZONE,
     return clean_sales(raw, None, zone, table_wide_sku)
 
 
+def clean_sales_with_instant(raw: DataFrame, zone: str | Column = DEFAULT_ZONE) -> DataFrame:
+    """All-cashier cleaned lines plus ``sale_instant``, the absolute time of
+    the sale, for joins against data stamped in absolute time."""
+    kept = kept_lines(raw, None).withColumn("sale_instant", sale_instant("date"))
+    return typed_lines(kept, zone, sku_source(kept), extra=["sale_instant"])
+
+
 def clean_with_store_zone(raw: DataFrame, roster: DataFrame) -> DataFrame:
     """Clean the lines of roster cashiers, each in its store's own time zone,
     adding the till's ``store_code``.
@@ -210,6 +218,7 @@ __all__ = [
     "category_map",
     "clean_sales",
     "clean_sales_all_cashiers",
+    "clean_sales_with_instant",
     "clean_with_store_zone",
     "kept_lines",
     "quarantine",

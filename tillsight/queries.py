@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.plans import cleaning, daily, reports
 from tillsight.settings import DEFAULT_CASHIER, DEFAULT_RUN_AT, DEFAULT_ZONE
-from tillsight.sources import fresh_dir, raw_lines, read_table
+from tillsight.sources import fresh_dir, raw_lines, read_table, table_path
 
 
 def _sales(spark: SparkSession, data_dir: str, cashier: str, zone: str) -> DataFrame:
@@ -143,3 +143,347 @@ def daily_sales_reports(spark: SparkSession, data_dir: str, cashier: str = DEFAU
     from tillsight.sources.raw import as_raw_lines
 
     return daily.run_daily_reports(spark, as_raw_lines(raw), out, cashier, zone, run_at)
+
+
+# ----------------------------------------------------------- intake
+
+def ingest_raw_lines(spark: SparkSession, data_dir: str, out: str | None = None,
+                     source: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Read a raw export (by default the folder's pos_lines), validate it and
+    store it as the raw lines table; returns the stored table."""
+    from tillsight.sources import read_export, select_raw, validate_raw, write_table
+
+    df = validate_raw(read_export(spark, source or table_path(data_dir, "pos_lines"), fmt))
+    out = out or fresh_dir(spark, "raw_lines")
+    write_table(select_raw(df), out)
+    return spark.read.parquet(out)
+
+
+def upsert_current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version of every bill line across all export batches."""
+    from tillsight.plans.current import current_lines
+
+    return current_lines(raw_lines(spark, data_dir))
+
+
+def export_reports_csv(spark: SparkSession, data_dir: str, cashier: str = DEFAULT_CASHIER,
+                       zone: str = DEFAULT_ZONE, run_at: dt.datetime = DEFAULT_RUN_AT,
+                       out: str | None = None) -> DataFrame:
+    """Run the daily job with delimited-text outputs under ``out``; returns,
+    per written output, its name, folder and data row count read back."""
+    from pyspark.sql import functions as F
+
+    out = out or fresh_dir(spark, "daily_csv")
+    raw = raw_lines(spark, data_dir)
+    meta = daily.run_daily_reports(spark, raw, out, cashier, zone, run_at, fmt="csv")
+    parts = []
+    for row in meta.select("tab").collect():
+        path = f"{out}/{row.tab}"
+        parts.append(
+            spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(row.tab).alias("tab"), F.lit(path).alias("path"), "rows")
+        )
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+# ----------------------------------------------------------- chain-wide
+
+def _all(spark: SparkSession, data_dir: str, zone: str, table_wide_sku: bool = False) -> DataFrame:
+    return cleaning.clean_sales_all_cashiers(raw_lines(spark, data_dir), zone, table_wide_sku)
+
+
+def _store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_with_store_zone(raw_lines(spark, data_dir), read_table(spark, data_dir, "cashier_roster"))
+
+
+def cashier_category_price_range(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    return reports.cashier_category_price_range(_all(spark, data_dir, zone))
+
+
+def store_time_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import chain
+
+    return chain.store_time_segment_summary(_store_sales(spark, data_dir))
+
+
+def store_category_day_night(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.store_category_day_night(_store_sales(spark, data_dir))
+
+
+def daily_category_sales(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import chain
+
+    return chain.daily_category_sales(_all(spark, data_dir, zone))
+
+
+def hourly_sales_profile(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import chain
+
+    return chain.hourly_sales_profile(_all(spark, data_dir, zone))
+
+
+def rolling_7day_category_sales(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import chain
+
+    return chain.rolling_7day_category_sales(chain.daily_category_sales(_all(spark, data_dir, zone)))
+
+
+def week_over_week_category_growth(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import chain
+
+    return chain.week_over_week_category_growth(chain.daily_category_sales(_all(spark, data_dir, zone)))
+
+
+def sales_rollup_category_brand_daypart(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import chain
+
+    return chain.sales_rollup_category_brand_daypart(_all(spark, data_dir, zone))
+
+
+def brand_share_in_category(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import chain
+
+    return chain.brand_share_in_category(_all(spark, data_dir, zone))
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE, k: int = 10) -> DataFrame:
+    from tillsight.plans import chain
+
+    return chain.top_products_per_category(_all(spark, data_dir, zone), k)
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import chain
+
+    return chain.product_abc_classes(_all(spark, data_dir, zone))
+
+
+def monthly_top_price_band(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import chain
+
+    return chain.monthly_top_price_band(_all(spark, data_dir, zone))
+
+
+def weekday_hour_heatmap(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import chain
+
+    return chain.weekday_hour_heatmap(_all(spark, data_dir, zone))
+
+
+def returns_by_category(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import chain
+
+    return chain.returns_by_category(_all(spark, data_dir, zone))
+
+
+def bill_day_part_splits(spark: SparkSession, data_dir: str, cashier: str = DEFAULT_CASHIER,
+                         zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import chain
+
+    return chain.bill_day_part_splits(_report_lines(spark, data_dir, cashier, zone))
+
+
+# ----------------------------------------------------------- feed audits
+
+def unknown_cashier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import audits
+
+    return audits.unknown_cashier_lines(raw_lines(spark, data_dir), read_table(spark, data_dir, "cashier_roster"))
+
+
+def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import audits
+
+    return audits.duplicate_line_report(read_table(spark, data_dir, "pos_lines"))
+
+
+def late_lines_by_day(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import audits
+
+    return audits.late_lines_by_day(raw_lines(spark, data_dir), zone)
+
+
+def cashier_daily_summary(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import audits
+
+    return audits.cashier_daily_summary(raw_lines(spark, data_dir), zone)
+
+
+# ----------------------------------------------------------- catalogue
+
+def catalog_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import catalog
+
+    return catalog.catalog_current_versions(read_table(spark, data_dir, "catalog_entries"))
+
+
+def catalog_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import catalog
+
+    return catalog.catalog_price_history(read_table(spark, data_dir, "catalog_entries"))
+
+
+def catalog_price_deviation(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import catalog
+
+    sales = cleaning.clean_sales_with_instant(raw_lines(spark, data_dir), zone)
+    return catalog.catalog_price_deviation(sales, read_table(spark, data_dir, "catalog_entries"))
+
+
+def unmatched_catalog_lines(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import catalog
+
+    return catalog.unmatched_catalog_lines(_all(spark, data_dir, zone, table_wide_sku=True),
+                                           read_table(spark, data_dir, "catalog_entries"))
+
+
+def product_price_points(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import catalog
+
+    return catalog.product_price_points(_all(spark, data_dir, zone))
+
+
+def catalog_category_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import catalog
+
+    return catalog.catalog_category_disagreement(raw_lines(spark, data_dir),
+                                                 read_table(spark, data_dir, "catalog_entries"))
+
+
+# ----------------------------------------------------------- payments
+
+def bill_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import payments
+    from tillsight.plans.current import current_lines
+
+    return payments.bill_payment_reconciliation(current_lines(raw_lines(spark, data_dir)),
+                                                read_table(spark, data_dir, "bill_payments"))
+
+
+def tender_mix_by_day(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import payments
+
+    return payments.tender_mix_by_day(read_table(spark, data_dir, "bill_payments"), zone)
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import payments
+    from tillsight.plans.current import current_lines
+
+    return payments.basket_size_distribution(current_lines(raw_lines(spark, data_dir)))
+
+
+# ----------------------------------------------------------- baskets
+
+def product_pair_counts(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE, min_bills: int = 5) -> DataFrame:
+    from tillsight.plans import baskets
+
+    return baskets.product_pair_counts(_all(spark, data_dir, zone), min_bills)
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE,
+                      min_support: float = 0.001) -> DataFrame:
+    from tillsight.plans import baskets
+
+    return baskets.frequent_itemsets(_all(spark, data_dir, zone), min_support)
+
+
+def association_rules(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE,
+                      min_support: float = 0.001, min_confidence: float = 0.2) -> DataFrame:
+    from tillsight.plans import baskets
+
+    return baskets.association_rules(_all(spark, data_dir, zone), min_support, 5, min_confidence)
+
+
+# ----------------------------------------------------------- customers
+
+def customer_rfm(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE,
+                 as_of: dt.date = dt.date(2025, 10, 1)) -> DataFrame:
+    from tillsight.plans import customers
+
+    return customers.customer_rfm(_all(spark, data_dir, zone), as_of)
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import customers
+
+    return customers.customer_cohort_retention(_all(spark, data_dir, zone))
+
+
+def new_vs_returning_customers(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import customers
+
+    return customers.new_vs_returning_customers(_all(spark, data_dir, zone))
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import customers
+
+    shared_root_for(spark)
+    return customers.customer_identity_clusters(raw_lines(spark, data_dir))
+
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE, k: int = 4) -> DataFrame:
+    from tillsight.plans import learning
+
+    return learning.customer_segments_kmeans(_all(spark, data_dir, zone), k)
+
+
+# ----------------------------------------------------------- estimates
+
+def approx_daily_distinct_customers(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import approx
+
+    return approx.approx_daily_distinct_customers(_all(spark, data_dir, zone))
+
+
+def approx_bill_value_quantiles(spark: SparkSession, data_dir: str, cashier: str = DEFAULT_CASHIER,
+                                zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import approx
+
+    return approx.approx_bill_value_quantiles(reports.bill_level(_report_lines(spark, data_dir, cashier, zone)))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE, share: float = 0.002) -> DataFrame:
+    from tillsight.plans import approx
+
+    return approx.approx_top_products(_all(spark, data_dir, zone), share)
+
+
+def sampled_lines(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE,
+                  fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    from tillsight.plans import approx
+
+    return approx.sampled_lines(_all(spark, data_dir, zone, table_wide_sku=True), fraction, seed)
+
+
+# ----------------------------------------------------------- models and audits
+
+def category_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import learning
+
+    return learning.category_text_classifier(read_table(spark, data_dir, "category_labels"),
+                                             raw_lines(spark, data_dir))
+
+
+def daily_sales_forecast(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from tillsight.plans import chain, learning
+
+    return learning.daily_sales_forecast(chain.daily_category_sales(_all(spark, data_dir, zone)))
+
+
+def bill_total_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans.current import bill_totals, current_lines
+    from tillsight.plans.outliers import bill_total_outliers as outliers
+
+    return outliers(bill_totals(current_lines(raw_lines(spark, data_dir))))
+
+
+def shared_root_for(spark: SparkSession) -> str:
+    """Make sure the session has a shared checkpoint folder; returns it."""
+    from tillsight.sources import shared_root
+
+    return shared_root(spark)
