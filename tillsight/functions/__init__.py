@@ -13,7 +13,7 @@ from tillsight.functions.customers import (
     person_text,
     phone_text,
 )
-from tillsight.functions.dayparts import day_part, day_part_of_hour, time_segment
+from tillsight.functions.dayparts import day_part, day_part_of_hour, hour_start, time_segment
 from tillsight.functions.export import cell_text
 from tillsight.functions.parsing import (
     MONEY,
@@ -42,6 +42,7 @@ __all__ = [
     "envelope_label",
     "first_line",
     "first_name",
+    "hour_start",
     "instant_to_local",
     "parse_decimal",
     "person_text",

@@ -40,3 +40,9 @@ def time_segment(local_time: Column | str) -> Column:
     """Bill segment: '09AM-07PM', '07PM-06AM', or NULL for 6-8 and no time."""
     h = F.hour(col_of(local_time))
     return F.when(_is_day(h), F.lit(DAY_SEGMENT)).when(_is_night(h), F.lit(NIGHT_SEGMENT))
+
+
+def hour_start(local_time: Column | str) -> Column:
+    """The local time truncated to its hour, still as TIMESTAMP_NTZ."""
+    t = col_of(local_time)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

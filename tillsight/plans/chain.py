@@ -73,7 +73,7 @@ def week_over_week_category_growth(daily: DataFrame) -> DataFrame:
     """Weekly (Monday-start) sales per category with the previous week's
     sales and the relative change."""
     weekly = daily.groupBy(
-        "category", F.to_date(F.date_trunc("week", "sale_date")).alias("week_start")
+        "category", F.trunc("sale_date", "week").alias("week_start")
     ).agg(F.sum("total_sales").cast(TOTAL).alias("total_sales"))
     prev = weekly.select(
         "category",
@@ -156,7 +156,7 @@ def monthly_top_price_band(sales: DataFrame) -> DataFrame:
     share of the category's banded sales that month."""
     banded = (
         sales.where(F.col("date").isNotNull() & F.col("band_lo").isNotNull())
-        .groupBy(F.to_date(F.date_trunc("month", "date")).alias("month"), "category", "band_lo")
+        .groupBy(F.trunc(F.to_date("date"), "month").alias("month"), "category", "band_lo")
         .agg(sum0("totalAmount").alias("total_sales"))
     )
     per_month = banded.groupBy("month", "category").agg(

@@ -127,11 +127,13 @@ def clean_sales_all_cashiers(raw: DataFrame, zone: str | Column = DEFAULT_ZONE,
     return clean_sales(raw, None, zone, table_wide_sku)
 
 
-def clean_sales_with_instant(raw: DataFrame, zone: str | Column = DEFAULT_ZONE) -> DataFrame:
+def clean_sales_with_instant(raw: DataFrame, zone: str | Column = DEFAULT_ZONE,
+                             table_wide_sku: bool = True) -> DataFrame:
     """All-cashier cleaned lines plus ``sale_instant``, the absolute time of
     the sale, for joins against data stamped in absolute time."""
     kept = kept_lines(raw, None).withColumn("sale_instant", sale_instant("date"))
-    return typed_lines(kept, zone, sku_source(kept), extra=["sale_instant"])
+    sku = sku_source(kept) if table_wide_sku else None
+    return typed_lines(kept, zone, sku, extra=["sale_instant"])
 
 
 def clean_with_store_zone(raw: DataFrame, roster: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def _customer_days(sales: DataFrame) -> DataFrame:
 def customer_cohort_retention(sales: DataFrame) -> DataFrame:
     """Customers per first-purchase month still buying n months later."""
     months = _customer_days(sales).select(
-        "customer", F.to_date(F.date_trunc("month", "sale_date")).alias("month")
+        "customer", F.trunc("sale_date", "month").alias("month")
     ).distinct()
     first = F.min("month").over(Window.partitionBy("customer"))
     m = months.withColumn("cohort_month", first)
