@@ -5,31 +5,55 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillsight.functions.text import col_of, ustrip
+from tillsight.functions.text import WHITE_SPACE, col_of, ustrip
 from tillsight.settings import MISSING_TEXTS
 
+# The white-space characters as a regular-expression class body.
+_WS_CLASS = "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITE_SPACE)
+
+
+def _name_word(c: Column | str) -> Column:
+    # First word of the letters-and-spaces residue, lower-cased; '' when the
+    # name is missing, has no letters, or reads 'nan'. Each step appears once
+    # in the expression tree, so the key stays cheap to generate and run.
+    letters = F.regexp_replace(F.coalesce(col_of(c), F.lit("")), f"[^A-Za-z{_WS_CLASS}]", "")
+    word = F.lower(F.regexp_extract(letters, "[A-Za-z]+", 0))
+    return F.regexp_replace(word, "^nan$", "")
+
+
+def _phone_word(c: Column | str) -> Column:
+    # Phone without surrounding white space; '' for missing, 'nan' or 'None'.
+    return F.regexp_replace(F.coalesce(ustrip(col_of(c)), F.lit("")), "^(nan|None)$", "")
+
 
 def first_name(c: Column | str) -> Column:
     """First word of the name after deleting everything but ASCII letters and
     white space, lower-cased; NULL when nothing is left or it reads 'nan'."""
-    letters = F.regexp_replace(col_of(c), r"(?U)[^A-Za-z\s\x1c-\x1f]", "")
-    word = F.lower(F.regexp_extract(letters, "[A-Za-z]+", 0))
-    return F.when(~word.isin("", "nan"), word)
+    return F.nullif(_name_word(c), F.lit(""))
 
 
 def phone_text(c: Column | str) -> Column:
     """Phone with surrounding white space removed; NULL, 'nan', 'None' and ''
     count as no phone."""
-    p = ustrip(col_of(c))
-    return F.when(~p.isin(*MISSING_TEXTS), p)
+    return F.nullif(_phone_word(c), F.lit(""))
+
+
+def display_text(name: Column | str, phone: Column | str) -> Column:
+    """'name - phone', or whichever is present, or '' when neither is."""
+    parts = F.array(_name_word(name), _phone_word(phone))
+    return F.concat_ws(" - ", F.filter(parts, lambda x: x != ""))
+
+
+def has_display(display: Column | str) -> Column:
+    """Whether a display text identifies a customer ('' and 'unknown' do not)."""
+    return ~col_of(display).isin("", "unknown")
 
 
 def customer_display(name: Column | str, phone: Column | str) -> Column:
     """'name - phone', or whichever is present; NULL when neither is, or when
     the result reads 'unknown'."""
-    n, p = first_name(name), phone_text(phone)
-    shown = F.coalesce(F.concat(n, F.lit(" - "), p), n, p)
-    return F.when(shown != "unknown", shown)
+    d = display_text(name, phone)
+    return F.when(has_display(d), d)
 
 
 def digits_phone(c: Column | str) -> Column:
@@ -44,6 +68,6 @@ def person_text(c: Column | str) -> Column:
     """Customer name lower-cased with white-space runs collapsed and stripped;
     NULL when empty or a placeholder word."""
     s = F.lower(col_of(c))
-    s = F.regexp_replace(s, r"(?U)[\s\x1c-\x1f]+", " ")
+    s = F.regexp_replace(s, f"[{_WS_CLASS}]+", " ")
     s = ustrip(s)
     return F.when(~s.isin("", "nan", "none", "unknown"), s)

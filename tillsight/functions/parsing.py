@@ -27,11 +27,11 @@ def parse_decimal(c: Column | str) -> Column:
 
 
 def _wall_and_offset(c: Column) -> tuple[Column, Column]:
+    # Once the text matches the pattern its parts sit at fixed positions:
+    # date 1-10, separator 11, time 12-19, then '', 'Z' or '+hh:mm'.
     valid = c.rlike(_TIME)
-    day = F.regexp_extract(c, _TIME, 1)
-    clock = F.regexp_extract(c, _TIME, 2)
-    zone = F.regexp_extract(c, _TIME, 3)
-    wall = F.when(valid, F.concat(day, F.lit(" "), clock).try_cast("timestamp_ntz"))
+    wall = F.when(valid, F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8)).try_cast("timestamp_ntz"))
+    zone = F.substring(c, 20, 6)
     offset = F.when(zone.isin("", "Z"), F.lit("+00:00")).otherwise(zone)
     return wall, offset
 

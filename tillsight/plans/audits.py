@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions import (
-    category_label,
     instant_to_local,
     parse_decimal,
     sale_instant,
     sale_local_time,
     ustrip,
 )
+from tillsight.functions.categories import has_label
 from tillsight.operators import sum0
 from tillsight.plans.cleaning import required_filter
 from tillsight.settings import DEFAULT_ZONE, RAW_COLUMNS
@@ -70,7 +70,7 @@ def late_lines_by_day(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 def cashier_daily_summary(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per till and local sale day: lines received, lines kept by cleaning,
     and the bills and sales of the kept lines."""
-    kept = required_filter() & category_label("category").isNotNull()
+    kept = required_filter() & has_label("category")
     amount = parse_decimal(F.when(F.col("_kept"), F.col("totalAmount")))
     return (
         raw.where(F.col("billed_by").isNotNull() & (F.col("billed_by") != ""))

@@ -19,12 +19,15 @@ from tillsight.functions import (
     band_label,
     band_lo,
     canonical_sku,
+    category_key,
     category_label,
     day_part,
     parse_decimal,
     sale_instant,
     sale_local_time,
 )
+from tillsight.functions.categories import has_label, label_of_key
+from tillsight.sources.raw import as_raw_lines
 from tillsight.settings import BAND_WIDTH, DEFAULT_CASHIER, DEFAULT_ZONE, RAW_COLUMNS
 
 CLEAN_COLUMNS = RAW_COLUMNS + ["revenue", "band_lo", "price_range", "day_night"]
@@ -43,7 +46,7 @@ def cashier_filter(cashier: str | None) -> Column:
     """Rows of one cashier by exact text, or of every named cashier when None."""
     if cashier is None:
         return _present("billed_by")
-    return F.col("billed_by") == F.lit(cashier)
+    return _present("billed_by") & (F.col("billed_by") == F.lit(cashier))
 
 
 def required_filter() -> Column:
@@ -57,13 +60,15 @@ def required_filter() -> Column:
 
 
 def kept_lines(raw: DataFrame, cashier: str | None = DEFAULT_CASHIER) -> DataFrame:
-    """Raw lines that survive cleaning, still as text, with their label in
-    ``_label``. Filters on the raw columns come first so they reach the scan."""
-    return (
-        raw.where(cashier_filter(cashier) & required_filter())
-        .withColumn("_label", category_label("category"))
-        .where(F.col("_label").isNotNull())
-    )
+    """Raw lines that survive cleaning, still as text, with empty text as NULL.
+
+    The filters give the same answer on raw text and on text whose empty
+    cells were turned into NULL, so they are applied to the scanned columns
+    first: the cashier and presence tests then reach the Parquet reader as
+    pushed filters, and only surviving rows are normalised. The label test is
+    a single regular expression over the category key.
+    """
+    return as_raw_lines(raw.where(cashier_filter(cashier) & required_filter() & has_label("category")))
 
 
 def typed_lines(kept: DataFrame, zone: str | Column = DEFAULT_ZONE, sku: Column | None = None,
@@ -72,33 +77,53 @@ def typed_lines(kept: DataFrame, zone: str | Column = DEFAULT_ZONE, sku: Column
 
     ``sku`` gives the source text of the product code; by default the line's
     own ``sku``. ``extra`` names input columns to carry along at the end.
+    Values used more than once (local time, price, category key) are computed
+    in a first projection and reused by the second, so each is evaluated once
+    per row.
     """
-    price = parse_decimal("saleUnitPrice")
-    qty = parse_decimal("quantity")
-    lo = band_lo(price, BAND_WIDTH)
-    local = sale_local_time("date", zone)
+    extra = list(extra or [])
     sku_src = F.col("sku") if sku is None else sku
-    return kept.select(
+    stage = kept.select(
         F.col("number"),
         F.col("line_no"),
-        local.alias("date"),
+        sale_local_time("date", zone).alias("_local"),
         F.col("billed_by"),
-        F.col("_label").alias("category"),
+        category_key("category").alias("_key"),
         F.col("brand"),
         F.col("name"),
-        price.alias("saleUnitPrice"),
-        qty.alias("quantity"),
+        parse_decimal("saleUnitPrice").alias("_price"),
+        parse_decimal("quantity").alias("_qty"),
         parse_decimal("totalAmount").alias("totalAmount"),
         canonical_sku(sku_src).alias("sku"),
         F.col("code"),
         F.col("customerName"),
         F.col("customerMobile"),
         F.col("exported_at"),
-        (price * qty).alias("revenue"),
-        lo.alias("band_lo"),
-        band_label(lo, BAND_WIDTH).alias("price_range"),
-        day_part(local).alias("day_night"),
-        *[F.col(c) for c in (extra or [])],
+        *[F.col(c) for c in extra],
+    )
+    lo = band_lo("_price", BAND_WIDTH)
+    stage = stage.withColumn("_lo", lo)
+    return stage.select(
+        F.col("number"),
+        F.col("line_no"),
+        F.col("_local").alias("date"),
+        F.col("billed_by"),
+        label_of_key("_key").alias("category"),
+        F.col("brand"),
+        F.col("name"),
+        F.col("_price").alias("saleUnitPrice"),
+        F.col("_qty").alias("quantity"),
+        F.col("totalAmount"),
+        F.col("sku"),
+        F.col("code"),
+        F.col("customerName"),
+        F.col("customerMobile"),
+        F.col("exported_at"),
+        (F.col("_price") * F.col("_qty")).alias("revenue"),
+        F.col("_lo").alias("band_lo"),
+        band_label("_lo", BAND_WIDTH).alias("price_range"),
+        day_part("_local").alias("day_night"),
+        *[F.col(c) for c in extra],
     )
 
 
@@ -144,7 +169,7 @@ def clean_with_store_zone(raw: DataFrame, roster: DataFrame) -> DataFrame:
     adaptive execution turns into a broadcast once it has measured the roster.
     """
     tills = roster.select(F.col("cashier_id").alias("billed_by"), "store_code", "time_zone")
-    kept = kept_lines(raw.join(tills, "billed_by"), None)
+    kept = kept_lines(raw, None).join(tills, "billed_by")
     return typed_lines(kept, F.col("time_zone"), sku_source(kept), extra=["store_code"])
 
 
@@ -155,13 +180,13 @@ def rejection_reason() -> Column:
         .when(~_present("category"), "missing_category")
         .when(~_present("name"), "missing_name")
         .when(parse_decimal("saleUnitPrice").isNull(), "bad_price")
-        .when(category_label("category").isNull(), "unknown_category")
+        .when(~has_label("category"), "unknown_category")
     )
 
 
 def quarantine(raw: DataFrame, cashier: str = DEFAULT_CASHIER) -> DataFrame:
     """The cashier's lines that cleaning drops, each with its first reason."""
-    return (
+    return as_raw_lines(
         raw.where(cashier_filter(cashier))
         .withColumn("reason", rejection_reason())
         .where(F.col("reason").isNotNull())
@@ -172,7 +197,7 @@ def stage_counts(raw: DataFrame, cashier: str = DEFAULT_CASHIER) -> DataFrame:
     """Rows left after each cleaning stage, counted in one pass over the input."""
     mine = cashier_filter(cashier)
     req = mine & required_filter()
-    labelled = req & category_label("category").isNotNull()
+    labelled = req & has_label("category")
     counts = raw.agg(
         F.count(F.lit(1)).alias("raw"),
         F.count(F.when(mine, 1)).alias("cashier"),

@@ -8,7 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions import customer_display, digits_phone, person_text
+from tillsight.functions import digits_phone, person_text
+from tillsight.functions.customers import display_text, has_display
 from tillsight.operators import sum0
 
 DEFAULT_AS_OF = dt.date(2025, 10, 1)
@@ -16,8 +17,8 @@ DEFAULT_AS_OF = dt.date(2025, 10, 1)
 
 def with_customer(sales: DataFrame) -> DataFrame:
     """Lines that identify a customer, with the display key in ``customer``."""
-    return sales.withColumn("customer", customer_display("customerName", "customerMobile")).where(
-        F.col("customer").isNotNull()
+    return sales.withColumn("customer", display_text("customerName", "customerMobile")).where(
+        has_display("customer")
     )
 
 

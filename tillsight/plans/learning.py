@@ -44,7 +44,9 @@ def category_text_classifier(labels: DataFrame, raw: DataFrame, holdout_every: i
     logistic regression.
     """
     lab = labels.withColumn("tokens", text_tokens("raw_text"))
-    train = lab.where(F.col("text_id") % holdout_every != 0)
+    # The optimiser passes over the training rows many times; keep them
+    # cached instead of re-reading and re-tokenising them on every pass.
+    train = lab.where(F.col("text_id") % holdout_every != 0).select("label", "tokens").cache()
     held = lab.where(F.col("text_id") % holdout_every == 0).select("text_id", "raw_text", "tokens")
     unmatched = (
         raw.where(F.col("category").isNotNull() & (F.col("category") != ""))
@@ -58,7 +60,7 @@ def category_text_classifier(labels: DataFrame, raw: DataFrame, holdout_every: i
         indexer,
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=200),
+        LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=100),
     ])
     model = pipe.fit(train)
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_label",
@@ -117,6 +119,7 @@ def customer_segments_kmeans(sales: DataFrame, k: int = 4, seed: int = 7,
         F.log1p(F.col("bills").cast("double")).alias("f"),
         F.log1p(F.greatest(F.col("spend").cast("double"), F.lit(0.0))).alias("m"),
     )
+    feats = feats.cache()
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),

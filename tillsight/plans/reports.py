@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions import band_lo, customer_display, envelope_label
+from tillsight.functions import band_lo, envelope_label
+from tillsight.functions.customers import display_text, has_display
 from tillsight.operators import (
     TOTAL,
     band_sales,
@@ -107,8 +108,8 @@ def customer_keys(sales: DataFrame, categories: list[str] | None = FOCUS_CATEGOR
     """
     lines = sales if categories is None else sales.where(F.col("category").isin(*categories))
     return (
-        lines.withColumn("customer_display", customer_display("customerName", "customerMobile"))
-        .where(F.col("customer_display").isNotNull())
+        lines.withColumn("customer_display", display_text("customerName", "customerMobile"))
+        .where(has_display("customer_display"))
         .groupBy("category", "customer_display")
         .agg(
             F.count(F.lit(1)).alias("lines"),

@@ -20,14 +20,20 @@ from tillsight.settings import DEFAULT_CASHIER, DEFAULT_RUN_AT, DEFAULT_ZONE
 from tillsight.sources import fresh_dir, raw_lines, read_table, table_path
 
 
+def _pos(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The scanned pos_lines as stored. Cleaning filters these columns before
+    # normalising them, so its filters reach the Parquet reader.
+    return read_table(spark, data_dir, "pos_lines")
+
+
 def _sales(spark: SparkSession, data_dir: str, cashier: str, zone: str) -> DataFrame:
-    return cleaning.clean_sales(raw_lines(spark, data_dir), cashier, zone)
+    return cleaning.clean_sales(_pos(spark, data_dir), cashier, zone)
 
 
 def _report_lines(spark: SparkSession, data_dir: str, cashier: str, zone: str) -> DataFrame:
     # Reports never read the product code, so they skip the table-wide
     # product code decision and its extra pass over the input.
-    return cleaning.clean_sales(raw_lines(spark, data_dir), cashier, zone, table_wide_sku=False)
+    return cleaning.clean_sales(_pos(spark, data_dir), cashier, zone, table_wide_sku=False)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -40,7 +46,7 @@ def clean_sales(spark: SparkSession, data_dir: str, cashier: str = DEFAULT_CASHI
 
 def clean_sales_all_cashiers(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Every named cashier's raw lines cleaned by the same rules at once."""
-    return cleaning.clean_sales_all_cashiers(raw_lines(spark, data_dir), zone)
+    return cleaning.clean_sales_all_cashiers(_pos(spark, data_dir), zone)
 
 
 def normalize_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +56,7 @@ def normalize_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_sku(spark: SparkSession, data_dir: str, cashier: str = DEFAULT_CASHIER) -> DataFrame:
     """How each product code on the kept lines becomes its canonical form."""
-    return cleaning.sku_map(raw_lines(spark, data_dir), cashier)
+    return cleaning.sku_map(_pos(spark, data_dir), cashier)
 
 
 def cleaning_row_counts(spark: SparkSession, data_dir: str, cashier: str = DEFAULT_CASHIER) -> DataFrame:
@@ -65,7 +71,7 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str, cashier: str =
     from tillsight.sources.sinks import write_table
 
     out = out or fresh_dir(spark, "quarantine")
-    write_table(cleaning.quarantine(raw_lines(spark, data_dir), cashier), out)
+    write_table(cleaning.quarantine(_pos(spark, data_dir), cashier), out)
     return spark.read.parquet(out)
 
 
@@ -131,7 +137,7 @@ def focus_price_bands(spark: SparkSession, data_dir: str, cashier: str = DEFAULT
 def run_manifest(spark: SparkSession, data_dir: str, cashier: str = DEFAULT_CASHIER,
                  zone: str = DEFAULT_ZONE, run_at: dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
     """The manifest of a daily run over the folder's raw lines."""
-    return daily.run_manifest(spark, raw_lines(spark, data_dir), cashier, zone, run_at)
+    return daily.run_manifest(spark, _pos(spark, data_dir), cashier, zone, run_at)
 
 
 def daily_sales_reports(spark: SparkSession, data_dir: str, cashier: str = DEFAULT_CASHIER,
@@ -139,10 +145,7 @@ def daily_sales_reports(spark: SparkSession, data_dir: str, cashier: str = DEFAU
                         out: str | None = None) -> DataFrame:
     """Run the daily job, writing every output under ``out``; returns the manifest."""
     out = out or fresh_dir(spark, "daily")
-    raw = read_table(spark, data_dir, "pos_lines")
-    from tillsight.sources.raw import as_raw_lines
-
-    return daily.run_daily_reports(spark, as_raw_lines(raw), out, cashier, zone, run_at)
+    return daily.run_daily_reports(spark, _pos(spark, data_dir), out, cashier, zone, run_at)
 
 
 # ----------------------------------------------------------- intake
@@ -174,8 +177,7 @@ def export_reports_csv(spark: SparkSession, data_dir: str, cashier: str = DEFAUL
     from pyspark.sql import functions as F
 
     out = out or fresh_dir(spark, "daily_csv")
-    raw = raw_lines(spark, data_dir)
-    meta = daily.run_daily_reports(spark, raw, out, cashier, zone, run_at, fmt="csv")
+    meta = daily.run_daily_reports(spark, _pos(spark, data_dir), out, cashier, zone, run_at, fmt="csv")
     parts = []
     for row in meta.select("tab").collect():
         path = f"{out}/{row.tab}"
@@ -192,11 +194,11 @@ def export_reports_csv(spark: SparkSession, data_dir: str, cashier: str = DEFAUL
 # ----------------------------------------------------------- chain-wide
 
 def _all(spark: SparkSession, data_dir: str, zone: str, table_wide_sku: bool = False) -> DataFrame:
-    return cleaning.clean_sales_all_cashiers(raw_lines(spark, data_dir), zone, table_wide_sku)
+    return cleaning.clean_sales_all_cashiers(_pos(spark, data_dir), zone, table_wide_sku)
 
 
 def _store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_with_store_zone(raw_lines(spark, data_dir), read_table(spark, data_dir, "cashier_roster"))
+    return cleaning.clean_with_store_zone(_pos(spark, data_dir), read_table(spark, data_dir, "cashier_roster"))
 
 
 def cashier_category_price_range(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -329,7 +331,7 @@ def catalog_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_price_deviation(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     from tillsight.plans import catalog
 
-    sales = cleaning.clean_sales_with_instant(raw_lines(spark, data_dir), zone)
+    sales = cleaning.clean_sales_with_instant(_pos(spark, data_dir), zone)
     return catalog.catalog_price_deviation(sales, read_table(spark, data_dir, "catalog_entries"))
 
 
