@@ -26,29 +26,33 @@ def parse_decimal(c: Column | str) -> Column:
     return F.when(c.rlike(_DECIMAL), c.try_cast(MONEY)).cast(MONEY)
 
 
-def _wall_and_offset(c: Column) -> tuple[Column, Column]:
-    # Once the text matches the pattern its parts sit at fixed positions:
-    # date 1-10, separator 11, time 12-19, then '', 'Z' or '+hh:mm'.
+def _utc_wall(c: Column) -> Column:
+    """UTC wall-clock TIMESTAMP_NTZ of a sale time text, or NULL.
+
+    Once the text matches the pattern its parts sit at fixed positions: date
+    1-10, separator 11, time 12-19, then '', 'Z' or '+hh:mm'. The offset is
+    applied as whole minutes, so no time-zone name is parsed per row.
+    """
     valid = c.rlike(_TIME)
     wall = F.when(valid, F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8)).try_cast("timestamp_ntz"))
-    zone = F.substring(c, 20, 6)
-    offset = F.when(zone.isin("", "Z"), F.lit("+00:00")).otherwise(zone)
-    return wall, offset
+    sign = F.when(F.substring(c, 20, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    minutes = F.when(
+        F.length(c) == 25,
+        sign * (F.substring(c, 21, 2).cast("int") * 60 + F.substring(c, 24, 2).cast("int")),
+    ).otherwise(F.lit(0))
+    return F.timestamp_add("MINUTE", -minutes, wall)
 
 
 def sale_local_time(c: Column | str, zone: Column | str) -> Column:
     """Wall-clock time in ``zone`` (a zone name or a column of names) of a sale
     time text; the text is UTC unless it carries an offset."""
-    wall, offset = _wall_and_offset(col_of(c))
     z = F.lit(zone) if isinstance(zone, str) else zone
-    return F.convert_timezone(offset, z, wall)
+    return F.convert_timezone(F.lit("UTC"), z, _utc_wall(col_of(c)))
 
 
 def sale_instant(c: Column | str) -> Column:
     """The instant (TIMESTAMP) a sale time text denotes; UTC unless it has an offset."""
-    wall, offset = _wall_and_offset(col_of(c))
-    utc_wall = F.convert_timezone(offset, F.lit("UTC"), wall)
-    return utc_to_instant(utc_wall)
+    return utc_to_instant(_utc_wall(col_of(c)))
 
 
 _EPOCH_NTZ = "timestamp_ntz'1970-01-01 00:00:00'"

@@ -10,7 +10,10 @@ from tillsight.functions.text import col_of, ustrip
 
 def canonical_sku(c: Column | str) -> Column:
     """Canonical product code: NULL becomes '', surrounding white space goes,
-    one trailing '.0' goes, then every leading zero goes ('0' gives '')."""
+    one trailing '.0' goes, then every leading zero goes ('0' gives '').
+
+    Character trims and a suffix test, so no regular expression runs per row.
+    """
     s = ustrip(F.coalesce(col_of(c), F.lit("")))
-    s = F.regexp_replace(s, r"\.0\z", "")
-    return F.regexp_replace(s, r"^0+", "")
+    s = F.when(F.endswith(s, F.lit(".0")), F.substring(s, F.lit(1), F.length(s) - 2)).otherwise(s)
+    return F.ltrim(s, F.lit("0"))

@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -204,36 +204,40 @@ def run_daily_reports(spark: SparkSession, raw: DataFrame, out_root: str,
     """Clean once, compute every report, replace each output under
     ``out_root/<name>`` and write the manifest as ``out_root/RunMetadata``.
 
-    ``fmt`` is ``parquet`` (typed) or ``csv`` (spreadsheet text). Returns the
-    manifest as read back from storage. Raises before writing anything when
-    no line survives cleaning, and after writing when any analysis or write
-    failed.
+    ``fmt`` is ``parquet`` (typed) or ``csv`` (spreadsheet text). Each
+    output's row count is observed while it is written, so no report is
+    computed twice. Returns the manifest as read back from storage. Raises
+    before writing anything when no line survives cleaning, and after writing
+    when any analysis or write failed.
     """
     run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     columns = raw.columns
     sales = clean_sales(select_raw(raw), cashier, zone, table_wide_sku=False)
     sales = sales.persist(StorageLevel.MEMORY_AND_DISK)
+    root = out_root.rstrip("/")
+
+    def write(name: str, df: DataFrame) -> None:
+        path = f"{root}/{name}"
+        if fmt == "csv":
+            write_text_report(export_view(name, df), path, single_file=name not in LARGE_OUTPUTS)
+        else:
+            write_table(df, path)
+
     try:
         if sales.isEmpty():
             raise ReportFailure("no sales line survived cleaning; nothing was written")
         has_focus = not _focus_lines(sales).isEmpty()
         outputs, skipped, failed = compute_outputs(sales, columns, has_focus)
         write_failed: dict[str, str] = {}
-
-        def write(name: str, df: DataFrame) -> None:
-            path = f"{out_root.rstrip('/')}/{name}"
-            if fmt == "csv":
-                write_text_report(export_view(name, df), path, single_file=name not in LARGE_OUTPUTS)
-            else:
-                write_table(df, path)
-
-        meta = manifest(spark, outputs, run_at)
-        write(MANIFEST, meta)
+        counts: dict[str, int | None] = {}
         for name, df in outputs.items():
+            seen = Observation(f"rows of {name}")
             try:
-                write(name, df)
+                write(name, df.observe(seen, F.count(F.lit(1)).alias("rows")))
+                counts[name] = seen.get["rows"]
             except Exception as exc:  # keep writing the other outputs
                 write_failed[name] = f"{type(exc).__name__}: {exc}"
+                counts[name] = _safe_count(df)
         for name in skipped:
             # A skipped report replaces its old output with an empty table so
             # that stale numbers do not look current.
@@ -241,17 +245,29 @@ def run_daily_reports(spark: SparkSession, raw: DataFrame, out_root: str,
                 write(name, _empty_like(spark, name, sales))
             except Exception as exc:
                 write_failed[name] = f"{type(exc).__name__}: {exc}"
+        stamp = format_run_at(run_at)
+        rows = [(MANIFEST, stamp, None, None)] + [
+            (name, stamp, counts[name], len(df.columns)) for name, df in outputs.items()
+        ]
+        write(MANIFEST, spark.createDataFrame(rows, MANIFEST_SCHEMA))
         problems = {**failed, **write_failed}
         if problems:
             raise ReportFailure("daily run incomplete: " + "; ".join(f"{k}: {v}" for k, v in problems.items()))
     finally:
         sales.unpersist()
-    path = f"{out_root.rstrip('/')}/{MANIFEST}"
+    path = f"{root}/{MANIFEST}"
     if fmt == "csv":
         return spark.read.option("header", True).csv(path)
     return spark.read.parquet(path)
 
 
+def _safe_count(df: DataFrame) -> int | None:
+    try:
+        return df.count()
+    except Exception:  # the output could not be computed at all
+        return None
+
+
 def _empty_like(spark: SparkSession, name: str, sales: DataFrame) -> DataFrame:
     """An empty table with the schema the named output would have."""
     proto = {
