@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillsight.plans.customers import with_customer
 
 
-def approx_daily_distinct_customers(sales: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_daily_distinct_customers(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers per local day (HyperLogLog++, relative
     standard error ``rsd``); sketches merge across tasks, so a day's lines are
     never gathered in one place."""

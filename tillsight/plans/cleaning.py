@@ -161,7 +161,7 @@ def clean_sales_with_instant(raw: DataFrame, zone: str | Column = DEFAULT_ZONE,
     return typed_lines(kept, zone, sku, extra=["sale_instant"])
 
 
-def clean_with_store_zone(raw: DataFrame, roster: DataFrame) -> DataFrame:
+def clean_with_store_zone(raw: DataFrame, roster: DataFrame, table_wide_sku: bool = True) -> DataFrame:
     """Clean the lines of roster cashiers, each in its store's own time zone,
     adding the till's ``store_code``.
 
@@ -170,7 +170,8 @@ def clean_with_store_zone(raw: DataFrame, roster: DataFrame) -> DataFrame:
     """
     tills = roster.select(F.col("cashier_id").alias("billed_by"), "store_code", "time_zone")
     kept = kept_lines(raw, None).join(tills, "billed_by")
-    return typed_lines(kept, F.col("time_zone"), sku_source(kept), extra=["store_code"])
+    sku = sku_source(kept) if table_wide_sku else None
+    return typed_lines(kept, F.col("time_zone"), sku, extra=["store_code"])
 
 
 def rejection_reason() -> Column:

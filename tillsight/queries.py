@@ -198,7 +198,9 @@ def _all(spark: SparkSession, data_dir: str, zone: str, table_wide_sku: bool = F
 
 
 def _store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_with_store_zone(_pos(spark, data_dir), read_table(spark, data_dir, "cashier_roster"))
+    # The store reports never read the product code.
+    return cleaning.clean_with_store_zone(_pos(spark, data_dir), read_table(spark, data_dir, "cashier_roster"),
+                                          table_wide_sku=False)
 
 
 def cashier_category_price_range(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
