@@ -123,4 +123,25 @@ bills_seg AS (
         CASE WHEN hour(date) BETWEEN 9 AND 18 THEN '09AM-07PM'
              WHEN hour(date) >= 19 OR hour(date) < 6 THEN '07PM-06AM' END AS time_segment
     FROM bill_lines
+),
+customers_all AS (
+    SELECT *
+    FROM (
+        SELECT *,
+            CASE WHEN fn IS NOT NULL AND ph IS NOT NULL THEN fn || ' - ' || ph ELSE coalesce(fn, ph) END AS customer
+        FROM (
+            SELECT *,
+                NULLIF(NULLIF(lower(regexp_extract(regexp_replace(customerName, '[^A-Za-z\t\n\x0b\x0c\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]', '', 'g'), '[A-Za-z]+', 0)), ''), 'nan') AS fn,
+                CASE WHEN regexp_replace(customerMobile, '^{WS}+|{WS}+$', '', 'g') IN ('nan', 'None', '') THEN NULL
+                     ELSE regexp_replace(customerMobile, '^{WS}+|{WS}+$', '', 'g') END AS ph
+            FROM sales_all
+        )
+    )
+    WHERE customer IS NOT NULL AND customer <> 'unknown'
+),
+daily_all AS (
+    SELECT CAST(date AS DATE) AS sale_date, category, count(*) AS lines, count(DISTINCT number) AS bills,
+           CAST(coalesce(sum(totalAmount), 0) AS DECIMAL(28,4)) AS total_sales,
+           CAST(coalesce(sum(quantity), 0) AS DECIMAL(28,4)) AS units_sold
+    FROM sales_all WHERE date IS NOT NULL GROUP BY 1, 2
 )
