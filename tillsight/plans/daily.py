@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,7 +105,7 @@ ANALYSIS_OUTPUTS = {
 }
 
 
-def compute_outputs(sales: DataFrame, raw_columns: list[str], focus_present: bool | Column) -> tuple[
+def compute_outputs(sales: DataFrame, raw_columns: list[str], focus_present: bool) -> tuple[
         dict[str, DataFrame], list[str], dict[str, str]]:
     """Build every output lazily.
 
@@ -142,47 +142,26 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def manifest(spark: SparkSession, outputs: dict[str, DataFrame], run_at: dt.datetime,
-             present: Column | None = None, gated: set[str] | None = None) -> DataFrame:
-    """The run manifest: its own row with blank counts, then the row and
-    column count of each output, as one lazy union of one-row aggregates.
-
-    ``present`` optionally gates the outputs named in ``gated`` on a boolean
-    scalar, so the manifest can stay lazy when whether they were computed
-    depends on the data.
-    """
-    stamp = format_run_at(run_at)
-    parts = [spark.createDataFrame([(MANIFEST, stamp, None, None)], MANIFEST_SCHEMA)]
-    for tab, df in outputs.items():
-        row = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(tab).alias("tab"),
-            F.lit(stamp).alias("run_at"),
-            F.col("rows").cast("bigint"),
-            F.lit(len(df.columns)).cast("int").alias("cols"),
-        )
-        if present is not None and gated and tab in gated:
-            row = row.where(present)
-        parts.append(row)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def focus_present(sales: DataFrame) -> Column:
-    """Lazy boolean: does any focus-category line exist?"""
-    return _focus_lines(sales).agg(F.count(F.lit(1)) > 0).scalar()
-
-
 def run_manifest(spark: SparkSession, raw: DataFrame, cashier: str = DEFAULT_CASHIER,
                  zone: str = DEFAULT_ZONE, run_at: dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
-    """The manifest a daily run would write, computed lazily without writing."""
+    """The manifest a daily run would write, without writing the reports.
+
+    The cleaned lines are persisted once and every output is counted from
+    them, so the input is scanned once however many outputs there are.
+    """
     columns = raw.columns
     sales = clean_sales(select_raw(raw), cashier, zone, table_wide_sku=False)
-    present = focus_present(sales)
-    outputs, _, _ = compute_outputs(sales, columns, present)
-    gated = set(ANALYSIS_OUTPUTS["top customers"]) | set(ANALYSIS_OUTPUTS["focus price bands"])
-    return manifest(spark, outputs, run_at, present, gated)
+    sales = sales.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        has_focus = not _focus_lines(sales).isEmpty()
+        outputs, _, _ = compute_outputs(sales, columns, has_focus)
+        stamp = format_run_at(run_at)
+        rows = [(MANIFEST, stamp, None, None)] + [
+            (name, stamp, _safe_count(df), len(df.columns)) for name, df in outputs.items()
+        ]
+    finally:
+        sales.unpersist()
+    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
 def export_view(name: str, df: DataFrame) -> DataFrame:
