@@ -40,10 +40,23 @@ OUTPUT_ORDER = [
     "Cosmetics_PriceBands",
 ]
 
-# Outputs that grow with every sale and must never be gathered into one file.
-LARGE_OUTPUTS = {"Time_Analysis_Bill_Level"}
+# Outputs whose size is bounded by categories, bands, segments or k, which
+# are small enough to export as one sorted file. The others grow with the
+# catalogue or with every sale and are written by many tasks.
+SMALL_OUTPUTS = {
+    "Category_PriceRange",
+    "Cat_DayNight_PriceRange",
+    "Top5_Skincare_Value",
+    "Top5_Skincare_Volume",
+    "Top5_Cosmetics_Value",
+    "Top5_Cosmetics_Volume",
+    "Time_Analysis_Summary",
+    "Cosmetics_PriceBands",
+    "RunMetadata",
+}
 
-# Row order used when an output is exported for people to read.
+# Row order used when an output is exported for people to read; bands sort
+# by their lower edge (``_lo``), not as text.
 EXPORT_ORDER = {
     "Product_PriceRange": ["category", "brand", "name"],
     "Category_PriceRange": ["category", "_lo"],
@@ -52,6 +65,10 @@ EXPORT_ORDER = {
     "Brand_DayNight_PriceRange": ["category", "brand", "_lo"],
     "Cosmetics_PriceBands": ["category", "_lo"],
     "Time_Analysis_Summary": ["time_segment"],
+    "Top5_Skincare_Value": ["-total_value", "customer_display"],
+    "Top5_Cosmetics_Value": ["-total_value", "customer_display"],
+    "Top5_Skincare_Volume": ["-total_units", "customer_display"],
+    "Top5_Cosmetics_Volume": ["-total_units", "customer_display"],
 }
 
 
@@ -164,17 +181,22 @@ def run_manifest(spark: SparkSession, raw: DataFrame, cashier: str = DEFAULT_CAS
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
-def export_view(name: str, df: DataFrame) -> DataFrame:
-    """An output sorted for reading, bands in numeric order; large outputs
-    are left unsorted."""
+def export_view(name: str, df: DataFrame, single_file: bool = False) -> DataFrame:
+    """An output in reading order, bands in numeric order.
+
+    Small outputs become one partition sorted inside its task; larger ones
+    are sorted across the cluster by a range-partitioned sort. The bill-level
+    output stays unsorted.
+    """
     order = EXPORT_ORDER.get(name)
     if not order:
-        return df
+        return df.coalesce(1) if single_file else df
     band = {"Cosmetics_PriceBands": "price_band_100"}.get(name, "price_range")
+    keys = [F.desc(k[1:]) if k.startswith("-") else F.asc(k) for k in order]
     if "_lo" in order:
         df = df.withColumn("_lo", F.regexp_extract(band, r"^\[(-?[0-9]+),", 1).cast("bigint"))
-        return df.orderBy(*order).drop("_lo")
-    return df.orderBy(*order)
+    out = df.coalesce(1).sortWithinPartitions(*keys) if single_file else df.orderBy(*keys)
+    return out.drop("_lo") if "_lo" in order else out
 
 
 def run_daily_reports(spark: SparkSession, raw: DataFrame, out_root: str,
@@ -198,7 +220,7 @@ def run_daily_reports(spark: SparkSession, raw: DataFrame, out_root: str,
     def write(name: str, df: DataFrame) -> None:
         path = f"{root}/{name}"
         if fmt == "csv":
-            write_text_report(export_view(name, df), path, single_file=name not in LARGE_OUTPUTS)
+            write_text_report(export_view(name, df, name in SMALL_OUTPUTS), path)
         else:
             write_table(df, path)
 

@@ -58,9 +58,9 @@ def category_text_classifier(labels: DataFrame, raw: DataFrame, holdout_every: i
     indexer = StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep")
     pipe = Pipeline(stages=[
         indexer,
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 15),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=50),
     ])
     model = pipe.fit(train)
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_label",

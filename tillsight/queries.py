@@ -173,22 +173,16 @@ def export_reports_csv(spark: SparkSession, data_dir: str, cashier: str = DEFAUL
                        zone: str = DEFAULT_ZONE, run_at: dt.datetime = DEFAULT_RUN_AT,
                        out: str | None = None) -> DataFrame:
     """Run the daily job with delimited-text outputs under ``out``; returns,
-    per written output, its name, folder and data row count read back."""
+    per written output, its name, folder and data row count."""
     from pyspark.sql import functions as F
 
     out = out or fresh_dir(spark, "daily_csv")
     meta = daily.run_daily_reports(spark, _pos(spark, data_dir), out, cashier, zone, run_at, fmt="csv")
-    parts = []
-    for row in meta.select("tab").collect():
-        path = f"{out}/{row.tab}"
-        parts.append(
-            spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(row.tab).alias("tab"), F.lit(path).alias("path"), "rows")
-        )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return meta.select(
+        "tab",
+        F.concat(F.lit(out.rstrip("/") + "/"), F.col("tab")).alias("path"),
+        F.col("rows").cast("bigint").alias("rows"),
+    )
 
 
 # ----------------------------------------------------------- chain-wide

@@ -15,16 +15,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-def write_text_report(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_text_report(df: DataFrame, path: str) -> None:
     """Create or fully replace header-first delimited text for spreadsheet users.
 
     Cells are stripped text, and missing values or NaN-like words are blank.
-    Small reports may be written as one file; large ones keep one file per
-    task so that no single task writes the whole table.
+    One file is written per partition of ``df``, so a large report is written
+    by many tasks and a small one, coalesced by the caller, as one file.
     """
     out = df.select(*[cell_text(c).alias(c.strip()) for c in df.columns])
-    if single_file:
-        out = out.coalesce(1)
     (
         out.write.mode("overwrite")
         .option("header", True)
