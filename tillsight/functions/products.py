@@ -12,8 +12,8 @@ def canonical_sku(c: Column | str) -> Column:
     """Canonical product code: NULL becomes '', surrounding white space goes,
     one trailing '.0' goes, then every leading zero goes ('0' gives '').
 
-    Character trims and a suffix test, so no regular expression runs per row.
+    The input is referenced once, so an expensive input (such as the
+    table-wide choice between two code columns) is evaluated once per row.
     """
     s = ustrip(F.coalesce(col_of(c), F.lit("")))
-    s = F.when(F.endswith(s, F.lit(".0")), F.substring(s, F.lit(1), F.length(s) - 2)).otherwise(s)
-    return F.ltrim(s, F.lit("0"))
+    return F.ltrim(F.regexp_replace(s, r"\.0\z", ""), F.lit("0"))

@@ -104,11 +104,15 @@ def catalog_category_disagreement(raw: DataFrame, entries: DataFrame) -> DataFra
     Till lines are first reduced to one row per (code, label) pair, so the
     join with the catalogue moves counts, not lines.
     """
+    # Count lines per (code, category text) first; the label depends on the
+    # text only, so it is computed once per distinct pair, not per line.
     till = (
-        raw.select(canonical_sku("sku").alias("sku"), category_label("category").alias("till_label"))
+        raw.select(canonical_sku("sku").alias("sku"), "category")
         .where(F.col("sku") != "")
-        .groupBy("sku", "till_label")
+        .groupBy("sku", "category")
         .agg(F.count(F.lit(1)).alias("lines"))
+        .groupBy("sku", category_label("category").alias("till_label"))
+        .agg(F.sum("lines").alias("lines"))
     )
     current = catalog_current_versions(entries).select(
         canonical_sku("sku").alias("sku"), "product_id", category_label("category_text").alias("catalog_label")

@@ -6,7 +6,8 @@ only labelled lines; type the numbers; show the sale time in local time; put
 the price into its 50-rupee band; canonicalise the product code; derive the
 day part. Every step is a column expression, so cleaning is one scan with no
 shuffle. The only table-wide decision, whether product codes come from
-``sku`` or from ``code``, is a one-row scalar subquery.
+``sku`` or from ``code``, is taken before the plan is built by looking for
+one kept line that has a code.
 """
 
 from __future__ import annotations
@@ -129,10 +130,16 @@ def typed_lines(kept: DataFrame, zone: str | Column = DEFAULT_ZONE, sku: Column
 
 def sku_source(kept: DataFrame) -> Column:
     """The product code text: ``sku``, unless no kept line has one, in which
-    case ``code`` for every line. Decided once over the whole kept table by a
-    one-row scalar subquery, which Spark evaluates once and inlines."""
-    any_sku = kept.agg(F.max(F.col("sku").isNotNull()).alias("any_sku")).scalar()
-    return F.when(F.coalesce(any_sku, F.lit(False)), F.col("sku")).otherwise(F.col("code"))
+    case ``code`` for every line.
+
+    The table-wide decision is taken once, before the plan is built, by
+    looking for a single kept line with a code; Spark stops at the first
+    partition that has one, so in the usual case this reads one partition.
+    The cleaning plan then refers to a plain column, with no subquery that
+    could be re-executed wherever the code is used.
+    """
+    has_sku = not kept.where(F.col("sku").isNotNull()).select("sku").isEmpty()
+    return F.col("sku") if has_sku else F.col("code")
 
 
 def clean_sales(raw: DataFrame, cashier: str | None = DEFAULT_CASHIER,

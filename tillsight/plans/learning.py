@@ -79,7 +79,9 @@ def daily_sales_forecast(daily: DataFrame, horizon: int = 14, level_days: int =
     the weekday factor the weekday's mean over the last ``season_weeks``
     weeks against the overall mean of those weeks.
     """
-    last = daily.agg(F.max("sale_date")).scalar()
+    # The last sale day fixes the calendar; it is one value, read once.
+    last_day = daily.agg(F.max("sale_date")).first()[0]
+    last = F.lit(last_day)
     cutoff = F.date_sub(last, horizon)
     cats = daily.select("category").distinct()
     span = daily.where(F.col("sale_date") <= cutoff).groupBy("category").agg(F.min("sale_date").alias("d0"))
@@ -95,7 +97,7 @@ def daily_sales_forecast(daily: DataFrame, horizon: int = 14, level_days: int =
         F.avg(F.when(recent, F.col("y"))).alias("level"), F.avg("y").alias("season_mean")
     )
     by_wd = hist.groupBy("category", F.weekday("sale_date").alias("wd")).agg(F.avg("y").alias("wd_mean"))
-    future = cats.select("category", F.explode(F.sequence(F.date_add(cutoff, 1), F.lit(last))).alias("sale_date"))
+    future = cats.select("category", F.explode(F.sequence(F.date_add(cutoff, 1), last)).alias("sale_date"))
     f = future.withColumn("wd", F.weekday("sale_date")).join(stats, "category", "left").join(
         by_wd, ["category", "wd"], "left"
     )
@@ -111,11 +113,11 @@ def customer_segments_kmeans(sales: DataFrame, k: int = 4, seed: int = 7,
     """Customers clustered by recency, frequency and spend (k-means on
     standardised log features); customers without a dated line get the
     longest recency seen."""
-    rfm = customer_rfm(sales, as_of)
-    worst = rfm.agg(F.max("recency_days")).scalar()
+    rfm = customer_rfm(sales, as_of).cache()
+    worst = rfm.agg(F.max("recency_days")).first()[0] or 0
     feats = rfm.select(
         "customer_display", "recency_days", "bills", "lines", "spend",
-        F.log1p(F.greatest(F.coalesce(F.col("recency_days"), worst), F.lit(0)).cast("double")).alias("r"),
+        F.log1p(F.greatest(F.coalesce(F.col("recency_days"), F.lit(worst)), F.lit(0)).cast("double")).alias("r"),
         F.log1p(F.col("bills").cast("double")).alias("f"),
         F.log1p(F.greatest(F.col("spend").cast("double"), F.lit(0.0))).alias("m"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import instant_to_local, parse_decimal, ustrip
@@ -63,7 +63,10 @@ def basket_size_distribution(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("basket_size"),
         F.sum(F.coalesce(parse_decimal("totalAmount"), F.lit(0))).alias("value"),
     )
-    all_bills = per_bill.agg(F.count(F.lit(1))).scalar()
-    return per_bill.groupBy("basket_size").agg(
+    sizes = per_bill.groupBy("basket_size").agg(
         F.count(F.lit(1)).alias("bills"), F.avg(F.col("value").cast("double")).alias("avg_value")
-    ).select("basket_size", "bills", (F.col("bills") / all_bills).cast("double").alias("share"), "avg_value")
+    )
+    # The total is summed over the size rows (one per basket size), so the
+    # bills are not aggregated a second time.
+    all_bills = F.sum("bills").over(Window.partitionBy(F.lit(1)))
+    return sizes.select("basket_size", "bills", (F.col("bills") / all_bills).cast("double").alias("share"), "avg_value")
