@@ -250,7 +250,8 @@ def run_daily_reports(spark: SparkSession, raw: DataFrame, out_root: str,
         rows = [(MANIFEST, stamp, None, None)] + [
             (name, stamp, counts[name], len(df.columns)) for name, df in outputs.items()
         ]
-        write(MANIFEST, spark.createDataFrame(rows, MANIFEST_SCHEMA))
+        # One small file, so the manifest reads back in production order.
+        write(MANIFEST, spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1))
         problems = {**failed, **write_failed}
         if problems:
             raise ReportFailure("daily run incomplete: " + "; ".join(f"{k}: {v}" for k, v in problems.items()))
