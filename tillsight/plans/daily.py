@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +25,9 @@ from tillsight.sources.sinks import write_table, write_text_report
 
 MANIFEST = "RunMetadata"
 
+# How many report outputs are computed and written at the same time.
+CONCURRENT_WRITES = 4
+
 # Output names in the order the job produces them.
 OUTPUT_ORDER = [
     "Product_PriceRange",
@@ -173,8 +177,10 @@ def run_manifest(spark: SparkSession, raw: DataFrame, cashier: str = DEFAULT_CAS
         has_focus = not _focus_lines(sales).isEmpty()
         outputs, _, _ = compute_outputs(sales, columns, has_focus)
         stamp = format_run_at(run_at)
+        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+            sizes = list(pool.map(_safe_count, outputs.values()))
         rows = [(MANIFEST, stamp, None, None)] + [
-            (name, stamp, _safe_count(df), len(df.columns)) for name, df in outputs.items()
+            (name, stamp, size, len(df.columns)) for (name, df), size in zip(outputs.items(), sizes)
         ]
     finally:
         sales.unpersist()
@@ -231,14 +237,22 @@ def run_daily_reports(spark: SparkSession, raw: DataFrame, out_root: str,
         outputs, skipped, failed = compute_outputs(sales, columns, has_focus)
         write_failed: dict[str, str] = {}
         counts: dict[str, int | None] = {}
-        for name, df in outputs.items():
+
+        def write_counted(name: str, df: DataFrame) -> tuple[str, int | None, str | None]:
             seen = Observation(f"rows of {name}")
             try:
                 write(name, df.observe(seen, F.count(F.lit(1)).alias("rows")))
-                counts[name] = seen.get["rows"]
+                return name, seen.get["rows"], None
             except Exception as exc:  # keep writing the other outputs
-                write_failed[name] = f"{type(exc).__name__}: {exc}"
-                counts[name] = _safe_count(df)
+                return name, _safe_count(df), f"{type(exc).__name__}: {exc}"
+
+        # The outputs are independent Spark jobs over the cached lines; a few
+        # run at once so that small reports do not leave the cluster idle.
+        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+            for name, rows_written, error in pool.map(lambda kv: write_counted(*kv), outputs.items()):
+                counts[name] = rows_written
+                if error:
+                    write_failed[name] = error
         for name in skipped:
             # A skipped report replaces its old output with an empty table so
             # that stale numbers do not look current.
