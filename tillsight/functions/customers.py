@@ -23,7 +23,8 @@ def _name_word(c: Column | str) -> Column:
 
 def _phone_word(c: Column | str) -> Column:
     # Phone without surrounding white space; '' for missing, 'nan' or 'None'.
-    return F.regexp_replace(F.coalesce(ustrip(col_of(c)), F.lit("")), "^(nan|None)$", "")
+    words = "|".join(t for t in MISSING_TEXTS if t)
+    return F.regexp_replace(F.coalesce(ustrip(col_of(c)), F.lit("")), f"^({words})$", "")
 
 
 def first_name(c: Column | str) -> Column:
