@@ -213,3 +213,20 @@ def bill_day_part_splits(sales: DataFrame) -> DataFrame:
         F.coalesce(F.col("_first.day_night"), F.lit("OTHER")).alias("first_part"),
         "total",
     )
+
+
+def store_daily_sales(store_sales: DataFrame) -> DataFrame:
+    """Lines, bills, sales and mean bill value per store and local sale day,
+    with the day taken in each store's own time zone. Lines without a time
+    are left out; a bill is a distinct non-NULL number within the store."""
+    per_day = (
+        store_sales.where(F.col("date").isNotNull())
+        .groupBy("store_code", F.to_date("date").alias("sale_date"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_distinct("number").alias("bills"),
+            sum0("totalAmount").alias("total_sales"),
+        )
+    )
+    avg = F.when(F.col("bills") > 0, F.col("total_sales").cast("double") / F.col("bills"))
+    return per_day.withColumn("avg_bill_value", avg)

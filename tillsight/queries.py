@@ -207,6 +207,13 @@ def store_time_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.store_time_segment_summary(_store_sales(spark, data_dir))
 
 
+def store_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per store and local day, each store in its own time zone."""
+    from tillsight.plans import chain
+
+    return chain.store_daily_sales(_store_sales(spark, data_dir))
+
+
 def store_category_day_night(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.store_category_day_night(_store_sales(spark, data_dir))
 
