@@ -108,3 +108,17 @@ def test_hourly_drops_lines_over_two_days_late(spark, scratch):
         (9, "Skincare", 1), (19, "Skincare", 1)]
     late = streaming.late_line_counts(spark, out).collect()
     assert [(r.category, r.late_lines) for r in late] == [("Cosmetics", 1)]
+
+
+def test_upsert_stream_keeps_latest_versions(spark, scratch):
+    landing = f"{scratch}/landing"
+    first = _frame(spark, ROWS[:3], EXPORTED)
+    fix = [ROWS[0][:8] + ["300"] + ROWS[0][9:]]
+    _land(spark, landing, "b0", first)
+    table, ckpt = f"{scratch}/current", f"{scratch}/ck"
+    assert streaming.run_upsert_current(spark, f"{landing}/*", table, ckpt).count() == 3
+    _land(spark, landing, "b1", _frame(spark, fix, EXPORTED + dt.timedelta(hours=1)))
+    _land(spark, landing, "b2", _frame(spark, fix, EXPORTED - dt.timedelta(hours=1)))
+    got = streaming.run_upsert_current(spark, f"{landing}/*", table, ckpt, files_per_batch=1)
+    row = got.where((F.col("number") == "B1") & (F.col("line_no") == "1")).first()
+    assert got.count() == 3 and row.totalAmount == "300" and row.exported_at == EXPORTED + dt.timedelta(hours=1)

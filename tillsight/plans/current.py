@@ -8,7 +8,7 @@ with the latest ``exported_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions import parse_decimal, sale_instant
@@ -44,3 +44,55 @@ def bill_totals(current: DataFrame) -> DataFrame:
         F.min(sale_instant("date")).alias("first_sale"),
         F.max("exported_at").alias("last_export"),
     )
+
+
+# Bills per storage block of the current table: bill numbers run in sequence
+# per store, so a block of consecutive numbers is written together.
+BLOCK_SIZE = 10000
+
+
+def storage_block(number: Column | str = "number") -> Column:
+    """Partition value of a bill in the stored current table: its store
+    prefix and the block of its sequence number, so new bills land in a few
+    recent blocks and a merge rewrites only those."""
+    n = F.col(number) if isinstance(number, str) else number
+    store = F.substring_index(n, "/", 1)
+    seq = F.regexp_extract(n, r"([0-9]+)\s*\z", 1)
+    block = F.when(seq != "", (F.substring(seq, -9, 9).cast("bigint") / BLOCK_SIZE).cast("bigint"))
+    return F.concat_ws("-", store, F.coalesce(block.cast("string"), F.lit("x")))
+
+
+def merge_batch_into_table(spark, batch: DataFrame, table: str) -> int:
+    """Merge one export batch into the stored current table at ``table``.
+
+    Only the storage blocks the batch touches are read, merged and replaced
+    (dynamic partition overwrite); a later exported_at replaces a stored line
+    and an earlier one never does. The merged blocks are checkpointed to the
+    shared checkpoint folder first, so the table is never overwritten while
+    it is being read. Merging the same batch twice leaves the table
+    unchanged, so a restarted job may safely repeat its last batch. Returns
+    the number of blocks rewritten.
+    """
+    from tillsight.sources.storage import shared_root
+
+    shared_root(spark)
+    incoming = mergeable(batch).select(*RAW_COLUMNS).withColumn("_block", storage_block())
+    touched = [r._block for r in incoming.select("_block").distinct().collect()]
+    if not touched:
+        return 0
+    try:
+        stored = spark.read.parquet(table).where(F.col("_block").isin(touched))
+    except Exception:  # no table yet: the first batch creates it
+        stored = None
+    both = incoming if stored is None else incoming.unionByName(stored.select(*RAW_COLUMNS, "_block"))
+    merged = latest_per_key(both, LINE_KEY + ["_block"], "exported_at").checkpoint()
+    (
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_block").parquet(table)
+    )
+    return len(touched)
+
+
+def read_current_table(spark, table: str) -> DataFrame:
+    """The stored current table without its storage column."""
+    return spark.read.parquet(table).select(*RAW_COLUMNS)

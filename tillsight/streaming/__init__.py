@@ -12,6 +12,7 @@ from tillsight.streaming.jobs import (
     run_incremental_daily,
     run_ingest,
     run_late_alerts,
+    run_upsert_current,
 )
 
 __all__ = [
@@ -27,4 +28,5 @@ __all__ = [
     "run_ingest",
     "run_late_alerts",
     "run_to_end",
+    "run_upsert_current",
 ]

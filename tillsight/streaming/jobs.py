@@ -301,3 +301,22 @@ __all__ = [
     "run_ingest",
     "run_late_alerts",
 ]
+
+
+def run_upsert_current(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Merge each landed export batch into the stored current table, keeping
+    the latest version of every bill line. Each micro-batch rewrites only the
+    storage blocks it touches; replaying a batch after a restart leaves the
+    table unchanged."""
+    from tillsight.plans.current import merge_batch_into_table, read_current_table
+
+    q = (
+        read_feed(spark, landing, files_per_batch).writeStream
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, _id: merge_batch_into_table(spark, batch, table))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(q)
+    return read_current_table(spark, table)
