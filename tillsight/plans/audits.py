@@ -16,6 +16,7 @@ from tillsight.functions import (
 from tillsight.functions.categories import has_label
 from tillsight.operators import sum0
 from tillsight.plans.cleaning import required_filter
+from tillsight.sources.raw import as_raw_lines
 from tillsight.settings import DEFAULT_ZONE, RAW_COLUMNS
 
 
@@ -72,9 +73,11 @@ def cashier_daily_summary(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame
     and the bills and sales of the kept lines."""
     kept = required_filter() & has_label("category")
     amount = parse_decimal(F.when(F.col("_kept"), F.col("totalAmount")))
+    # The presence test holds on stored text and on normalised text alike, so
+    # it is applied before normalising and reaches the Parquet reader.
+    named = as_raw_lines(raw.where(F.col("billed_by").isNotNull() & (F.col("billed_by") != "")))
     return (
-        raw.where(F.col("billed_by").isNotNull() & (F.col("billed_by") != ""))
-        .withColumn("sale_date", F.to_date(sale_local_time("date", zone)))
+        named.withColumn("sale_date", F.to_date(sale_local_time("date", zone)))
         .where(F.col("sale_date").isNotNull())
         .withColumn("_kept", kept)
         .groupBy("billed_by", "sale_date")

@@ -314,7 +314,7 @@ def late_lines_by_day(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZO
 def cashier_daily_summary(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     from tillsight.plans import audits
 
-    return audits.cashier_daily_summary(raw_lines(spark, data_dir), zone)
+    return audits.cashier_daily_summary(_pos(spark, data_dir), zone)
 
 
 # ----------------------------------------------------------- catalogue
