@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.repeats import Anchors, join_few, merged, repeated_spans, runs_of
+from tillsight.llm.repeats import Anchors, join_few, repeated_spans, runs_of
 
 ROUNDS = 5
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -97,8 +97,8 @@ class PassageAnchors:
 
 
 def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
-    """``key`` and ``spans`` (see ``repeated_spans``) of words in passages of
-    ``length`` words that also start elsewhere, for ``docs`` (key, text)."""
+    """Runs of words (see ``repeated_spans``) in passages of ``length`` words that
+    also start elsewhere, for ``docs`` (key, text)."""
 
     def windows(text: str, ranges: list[tuple[int, int]]) -> Iterator[np.ndarray]:
         data = word_codes(text).tobytes()
@@ -112,7 +112,7 @@ def _cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
     rows = []
     for text, spans in zip(texts, found):
         words = text.encode().split()
-        edges = [0, *(x for run in merged(() if spans is None else spans) for x in run), len(words)]
+        edges = [0, *(x for s in (() if spans is None else spans) for x in (s["first"], s["end"])), len(words)]
         kept = [w for a, b in zip(edges[::2], edges[1::2]) for w in words[a:b]] if len(edges) > 2 else words
         rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
     return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
@@ -133,5 +133,5 @@ def drop_repeated_passages(docs: DataFrame, length: int = 35, id_col: str = "doc
     keyed = docs.select(*own, F.xxhash64(id_col, text).alias("key"))
     spans = repeated_passages(docs.select(F.xxhash64(id_col, text).alias("key"), text.alias("text")), length)
     cut = F.pandas_udf(_cut, "n_words long, n_removed long, kept string")
-    cut = join_few(keyed, spans, "left").withColumn("_cut", cut(text, F.col("spans")))
+    cut = join_few(keyed, spans, "left", gather="spans").withColumn("_cut", cut(text, F.col("spans")))
     return cut.select(*own, "_cut.n_words", "_cut.n_removed", "_cut.kept")

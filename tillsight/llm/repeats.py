@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.sources.storage import fresh_dir
@@ -48,19 +48,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_few(docs: DataFrame, few: DataFrame, how: str) -> DataFrame:
-    """Join on ``key``; ``few`` is broadcast if its counted rows allow it, so that
-    the texts need not move, and shuffled otherwise."""
+def join_few(docs: DataFrame, few: DataFrame, how: str, gather: str | None = None) -> DataFrame:
+    """Join on ``key``. ``few`` is broadcast if its counted rows allow it, so that
+    the texts need not move, and shuffled otherwise. With ``gather``, the rows
+    of a key are joined as one sorted array of that name."""
     small = few.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    if gather:
+        rest = [c for c in few.columns if c != "key"]
+        few = few.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(*rest))).alias(gather))
     return docs.join(F.broadcast(few) if small else few, "key", how)
 
 
 def repeated_spans(docs: DataFrame, length: int, anchors: Callable[[str], Anchors],
                    windows: Callable[[str, list[tuple[int, int]]], Iterator[np.ndarray]]) -> DataFrame:
-    """Spans of units (bytes or words) covered by repeated windows of ``length``:
-    one row per ``key`` of ``docs`` (key, text) with any, and ``spans``, pairs
-    of first unit and end that may overlap. Rows of ``docs`` may repeat; each
-    counts as an occurrence.
+    """Maximal runs of units (bytes or words) covered by repeated windows of
+    ``length``: ``key`` of ``docs`` (key, text), ``first`` unit and ``end``. Rows
+    of ``docs`` may repeat; each counts as an occurrence.
 
     ``anchors`` gives a text's anchors and ``windows`` the hashes of its windows
     in the given ranges of first and last.
@@ -87,7 +90,7 @@ def repeated_spans(docs: DataFrame, length: int, anchors: Callable[[str], Anchor
     whole = shared.where("alike").unionByName(copied.select(shared.columns)).select("key", "first", "last")
 
     # One of each context stands for all: compare their windows one by one.
-    ranges = contexts.groupBy("one.key").agg(F.collect_set(F.struct("one.first", "one.last")).alias("ranges"))
+    ranges = contexts.select("one.key", "one.first", "one.last")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -98,20 +101,13 @@ def repeated_spans(docs: DataFrame, length: int, anchors: Callable[[str], Anchor
                     "key": np.int64(k), "first": np.concatenate([np.arange(a, b + 1, dtype=np.int32) for a, b in asked]),
                     "hash": np.concatenate(hashes).view(np.int64)})
 
-    asked = join_few(docs, ranges, "inner")
+    asked = join_few(docs, ranges, "inner", gather="ranges")
     single = stored(asked.mapInPandas(compare, "key long, first int, hash long"), "windows")
     again = single.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     edges = single.join(again, "hash", "left_semi").select("key", "first", F.col("first").alias("last"))
-    return whole.unionByName(edges).groupBy("key").agg(
-        F.collect_set(F.struct("first", (F.col("last") + length).alias("end"))).alias("spans"))
-
-
-def merged(spans) -> list[tuple[int, int]]:
-    """Maximal runs of overlapping or touching spans, in order."""
-    out: list[tuple[int, int]] = []
-    for first, end in sorted((s["first"], s["end"]) for s in spans):
-        if out and first <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
-        else:
-            out.append((first, end))
-    return out
+    by_first = Window.partitionBy("key").orderBy("first", "last")
+    reached = F.max("last").over(by_first.rowsBetween(Window.unboundedPreceding, -1)) + length
+    runs = whole.unionByName(edges).withColumn("new", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
+    runs = runs.withColumn("run", F.sum("new").over(by_first.rowsBetween(Window.unboundedPreceding, 0)))
+    return stored(runs.groupBy("key", "run").agg(
+        F.min("first").alias("first"), (F.max("last") + length).alias("end")).drop("run"), "spans")
