@@ -18,9 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.repeats import Anchors, join_few, repeated_spans, runs_of
+from tillsight.llm.repeats import Anchors, join_gathered, repeated_spans, runs_of
 
-ROUNDS = 5
+ROUNDS = 4
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -40,9 +40,11 @@ def word_codes(text: str) -> np.ndarray:
 
 
 class PassageAnchors:
-    """Anchors of all windows of ``length`` words: the pair of neighbouring
-    high-level symbols with the least hash, among those surely equal in every
-    occurrence of the window. A window without such a pair is its own anchor."""
+    """Anchors of all windows of ``length`` words: the high-level symbol that
+    stands for most words (of equal ones, that with the least hash), among those
+    surely equal in every occurrence of the window. Windows within a run of one
+    word have that word as anchor, and any other window without such a symbol
+    is its own."""
 
     def __init__(self, length: int):
         self.length = length
@@ -78,10 +80,15 @@ class PassageAnchors:
         if len(words) < self.length:
             return Anchors(*[np.empty(0, np.uint64)] * 4)
         sym, start, low, high = self.symbols(words)
-        pair = _name(sym, np.append(sym[1:], sym[:1]))
-        order = _mix(pair)
-        count = high - low - 1  # of pairs within
+        span = np.minimum(np.diff(np.append(start, len(words))), 255).astype(np.uint64)
+        order = (np.uint64(255) - span) << np.uint64(56) | _mix(sym) >> np.uint64(8)
+        count = high - low  # of symbols within
         owner = np.where(count > 0, low, -1 - np.arange(len(low)))
+        # The end of the run that a window starts in, if it covers the window.
+        ends = np.append(np.flatnonzero(words[1:] != words[:-1]) + 1, len(words))
+        end = ends[np.searchsorted(ends, np.arange(len(low)), side="right")]
+        in_run = end >= np.arange(len(low)) + self.length
+        owner[in_run] = -1 - len(words) - end[in_run]
         best = order[np.minimum(low, len(sym) - 1)]
         for step in range(1, int(count.max(initial=0))):
             value = order[np.minimum(low + step, len(sym) - 1)]
@@ -93,7 +100,11 @@ class PassageAnchors:
         whole = [xxhash.xxh3_64_intdigest(data[8 * a : 8 * (b + self.length)], p - a)
                  for a, b, p in zip(first.tolist(), last.tolist(), at.tolist())]
         whole = np.array(whole, np.uint64)
-        return Anchors(first, last, np.where(anchor >= 0, pair[np.maximum(anchor, 0)], whole), whole)
+        core = np.where(anchor >= 0, sym[np.maximum(anchor, 0)], whole)
+        core = np.where(in_run[first], _mix(words[first]), core)
+        # A run's windows repeat each other: it counts twice if it has several.
+        twice = np.repeat(np.arange(len(first)), 1 + (in_run[first] & (last > first)))
+        return Anchors(first[twice], last[twice], core[twice], whole[twice])
 
 
 def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
@@ -133,5 +144,5 @@ def drop_repeated_passages(docs: DataFrame, length: int = 35, id_col: str = "doc
     keyed = docs.select(*own, F.xxhash64(id_col, text).alias("key"))
     spans = repeated_passages(docs.select(F.xxhash64(id_col, text).alias("key"), text.alias("text")), length)
     cut = F.pandas_udf(_cut, "n_words long, n_removed long, kept string")
-    cut = join_few(keyed, spans, "left", gather="spans").withColumn("_cut", cut(text, F.col("spans")))
+    cut = join_gathered(keyed, spans, "left", "spans").withColumn("_cut", cut(text, F.col("spans")))
     return cut.select(*own, "_cut.n_words", "_cut.n_removed", "_cut.kept")

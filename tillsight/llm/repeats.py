@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 
 from tillsight.sources.storage import fresh_dir
 
-BROADCAST_ROWS = 200_000
-UNDEFINED = np.iinfo(np.uint64).max
-
 
 class Anchors:
     """Runs of windows with a common anchor, in one text: ``first`` and ``last``
@@ -48,15 +45,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_few(docs: DataFrame, few: DataFrame, how: str, gather: str | None = None) -> DataFrame:
-    """Join on ``key``. ``few`` is broadcast if its counted rows allow it, so that
-    the texts need not move, and shuffled otherwise. With ``gather``, the rows
-    of a key are joined as one sorted array of that name."""
-    small = few.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    if gather:
-        rest = [c for c in few.columns if c != "key"]
-        few = few.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(*rest))).alias(gather))
-    return docs.join(F.broadcast(few) if small else few, "key", how)
+def join_gathered(docs: DataFrame, rows: DataFrame, how: str, name: str) -> DataFrame:
+    """``docs`` joined on ``key`` with all ``rows`` of the key as one sorted array."""
+    rest = [c for c in rows.columns if c != "key"]
+    return docs.join(rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(*rest))).alias(name)), "key", how)
 
 
 def repeated_spans(docs: DataFrame, length: int, anchors: Callable[[str], Anchors],
@@ -101,7 +93,7 @@ def repeated_spans(docs: DataFrame, length: int, anchors: Callable[[str], Anchor
                     "key": np.int64(k), "first": np.concatenate([np.arange(a, b + 1, dtype=np.int32) for a, b in asked]),
                     "hash": np.concatenate(hashes).view(np.int64)})
 
-    asked = join_few(docs, ranges, "inner", gather="ranges")
+    asked = join_gathered(docs, ranges, "inner", "ranges")
     single = stored(asked.mapInPandas(compare, "key long, first int, hash long"), "windows")
     again = single.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     edges = single.join(again, "hash", "left_semi").select("key", "first", F.col("first").alias("last"))

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.repeats import Anchors, join_few, repeated_spans, runs_of
+from tillsight.llm.repeats import Anchors, join_gathered, repeated_spans, runs_of
 
 CHUNK = 1 << 20
 PLACE = np.uint64(CHUNK - 1)
@@ -94,7 +94,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "doc
             rows.append((kept, [{"first": a, "end": b} for a, b in runs]))
         return pd.DataFrame(rows, columns=["kept", "spans"])
 
-    marked = join_few(keyed, spans, "left", gather="spans")
+    marked = join_gathered(keyed, spans, "left", "spans")
     none = F.struct(F.col("text").cast("binary").alias("kept"), F.array().cast("array<struct<first:bigint,end:bigint>>").alias("spans"))
     hit = marked.where("spans IS NOT NULL").select(id_col, "text", cut("text", "spans").alias("r"))
     clean = marked.where("spans IS NULL").select(id_col, "text", none.alias("r"))
