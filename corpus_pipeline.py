@@ -18,7 +18,7 @@ from tillsight.llm.language import UNKNOWN, identify, learn_languages
 from tillsight.llm.packing import pack_documents
 from tillsight.llm.passage_dedup import drop_repeated_passages
 from tillsight.llm.queries import default_tokenizer
-from tillsight.llm.repeats import join_few, stored
+from tillsight.llm.repeats import stored
 from tillsight.llm.simhash import near_duplicates
 from tillsight.sources import read_table
 
@@ -48,9 +48,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
     found = contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    bad = stored(found.where("contaminated").select("key").distinct(), "contaminated")
-    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    return join_few(keyed, bad, "left_anti").select(docs.columns)
+    bad = found.where("contaminated").select(F.col("key").alias("_key")).distinct()
+    return docs.join(bad, F.xxhash64("doc_id", "text") == F.col("_key"), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
