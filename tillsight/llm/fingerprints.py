@@ -10,16 +10,21 @@ Everything runs in Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CELLS = 24
+CELLS_PER_ROW = 8
 ROUNDS = 12
-CELL = "struct<n:int,x:bigint>"
-DOCS_PER_RANGE = 10_000
+DOCS_PER_RANGE = 2_000
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
 def _check(digest: Column) -> Column:
@@ -35,66 +40,73 @@ def paragraph_digests(text: Column, n_chars: Column) -> Column:
     text has about 8 to 16 paragraphs, and an edit changes only those it touches.
     """
     words = F.split(text, r"[ \t-\r]+")
-    every = F.pow(F.lit(2), F.floor(F.log2(F.greatest(n_chars / 56, F.lit(1))))).cast("long")
+    low_bits = F.pow(F.lit(2), F.floor(F.log2(F.greatest(n_chars / 56, F.lit(1))))).cast("long") - 1
 
-    def digests(w: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(1), F.size(w)), lambda i: (i == 1) | (
-            F.pmod(F.xxhash64(F.get(w, i - 2), F.get(w, i - 1)), every) == 0))
-        return F.flatten(F.transform(F.array(starts), lambda s: F.transform(s, lambda b, j: F.xxhash64(
-            F.array_join(F.slice(w, b, F.coalesce(F.get(s, j + 1), F.size(w) + 1) - b), " ")))))
+    def digests(w: Column, mask: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.size(w)), lambda i: (
+            F.xxhash64(F.get(w, i - 2), F.get(w, i - 1)).bitwiseAND(mask) == 0) | (i == 1))
+        return _let(starts, lambda s: F.transform(s, lambda b, j: F.xxhash64(
+            F.array_join(F.slice(w, b, F.coalesce(F.get(s, j + 1), F.size(w) + 1) - b), " "))))
 
-    raw = F.flatten(F.transform(F.array(words), digests))
+    raw = _let(words, lambda w: _let(low_bits, lambda mask: digests(w, mask)))
     marked = F.transform(raw, lambda d: d.bitwiseAND(~0xFFFF).bitwiseOR(_check(d)))
     return F.when(text == "", F.array().cast("array<bigint>")).otherwise(F.array_distinct(marked))
 
 
-def _in_cell(digest: Column, i: Column, per_row: Column) -> Column:
-    """Whether a digest belongs to cell ``i`` of three rows of ``per_row`` cells."""
-    part = F.call_function("shiftright", digest, (16 * (i / per_row).cast("int") + 16).cast("int")).bitwiseAND(0xFFFF)
-    return part % per_row == i % per_row
+def _cell_of(digest: Column, row: int, per_row: Column) -> Column:
+    """The digest's cell in one of the three rows of a sketch."""
+    part = F.shiftrightunsigned(digest, 16 * row + 16).bitwiseAND(0xFFFF).cast("int")
+    return part % per_row + row * per_row
+
 
+def sketch(digests: Column, per_row: Column) -> Column:
+    """Cells of count and XOR, in three rows of ``per_row``."""
 
-def sketch(digests: Column, cells: Column) -> Column:
-    """Array of ``cells`` cells (a multiple of three) of count and XOR."""
-    def cell(i: Column) -> Column:
-        mine = F.filter(digests, lambda d: _in_cell(d, i, (cells / 3).cast("int")))
-        return F.struct(F.size(mine).alias("n"), F.aggregate(mine, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d)).alias("x"))
+    def row(r: int, p: Column) -> Column:
+        placed = F.transform(digests, lambda d: F.struct(_cell_of(d, r, p).alias("c"), d.alias("x")))
+        return _let(placed, lambda all_: F.transform(F.sequence(r * p, (r + 1) * p - 1), lambda i: _let(
+            F.filter(all_, lambda d: d.c == i),
+            lambda mine: F.struct(F.size(mine).alias("n"), F.aggregate(
+                mine, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d.x)).alias("x")))))
 
-    return F.transform(F.sequence(F.lit(0), cells - 1), cell)
+    return _let(per_row, lambda p: F.concat(*[row(r, p) for r in range(3)]))
 
 
-def differences(a: Column, b: Column, cells: Column) -> Column:
+def differences(a: Column, b: Column, per_row: Column) -> Column:
     """Number of digests in only one of two sketches of equal size, or NULL if
     peeling does not recover them all."""
-    left = F.zip_with(a, b, lambda p, q: F.struct((p.n - q.n).alias("n"), p.x.bitwiseXOR(q.x).alias("x")))
-    empty = lambda c: (c.n == 0) & (c.x == 0)
-    per_row = (cells / 3).cast("int")
+    left = F.filter(F.zip_with(a, F.transform(b, lambda q, i: F.struct(q.n.alias("n"), q.x.alias("x"), i.alias("i"))), lambda p, q: F.struct(
+        q.i.alias("i"), (p.n - q.n).alias("n"), p.x.bitwiseXOR(q.x).alias("x"))), lambda c: (c.n != 0) | (c.x != 0))
 
-    def peel(state: Column, _: Column) -> Column:
-        pure = F.array_distinct(F.filter(state.cells, lambda c: (F.abs(c.n) == 1) & (_check(c.x) == c.x.bitwiseAND(0xFFFF))))
+    def peel(state: Column, p: Column) -> Column:
+        pure = F.array_distinct(F.transform(
+            F.filter(state.cells, lambda c: (F.abs(c.n) == 1) & (_check(c.x) == c.x.bitwiseAND(0xFFFF))),
+            lambda c: F.struct(c.n.alias("n"), c.x.alias("x"), *[_cell_of(c.x, r, p).alias(f"c{r}") for r in range(3)])))
 
-        def without(c: Column, i: Column) -> Column:
-            mine = F.filter(state.pure, lambda p: _in_cell(p.x, i, per_row))
-            return F.aggregate(mine, c, lambda s, p: F.struct((s.n - p.n).alias("n"), s.x.bitwiseXOR(p.x).alias("x")))
+        def without(c: Column, known: Column) -> Column:
+            mine = F.filter(known, lambda d: (d.c0 == c.i) | (d.c1 == c.i) | (d.c2 == c.i))
+            return F.aggregate(mine, c, lambda s, d: F.struct(
+                s.i.alias("i"), (s.n - d.n).alias("n"), s.x.bitwiseXOR(d.x).alias("x")))
 
-        taken = F.struct(F.transform(state.cells, without).alias("cells"), F.array().cast(f"array<{CELL}>").alias("pure"), state.found.alias("found"))
-        found = F.struct(state.cells.alias("cells"), pure.alias("pure"), (state.found + F.size(pure)).alias("found"))
-        return F.when(F.size(state.pure) > 0, taken).when(F.forall(state.cells, empty), state).otherwise(found)
+        return _let(pure, lambda known: F.struct(
+            F.filter(F.transform(state.cells, lambda c: without(c, known)), lambda c: (c.n != 0) | (c.x != 0)).alias("cells"),
+            (state.found + F.size(known)).alias("found")))
 
-    start = F.struct(left.alias("cells"), F.array().cast(f"array<{CELL}>").alias("pure"), F.lit(0).alias("found"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(2 * ROUNDS)), start, peel,
-                       lambda s: F.when(F.forall(s.cells, empty), s.found))
+    start = F.struct(left.alias("cells"), F.lit(0).alias("found"))
+    return _let(per_row, lambda p: F.aggregate(
+        F.sequence(F.lit(1), F.lit(ROUNDS)), start, lambda s, _: F.when(F.size(s.cells) == 0, s).otherwise(peel(s, p)),
+        lambda s: F.when(F.size(s.cells) == 0, s.found)))
 
 
 def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
-    """Share of paragraphs (0 to 1) that two texts have in common, from sketches
-    of ``CELLS`` cells, or larger ones of the digests ``a`` and ``b`` where those
-    fail. Two texts without paragraphs are alike."""
+    """Share of paragraphs (0 to 1) that two texts have in common, from their
+    sketches, or larger ones of the digests ``a`` and ``b`` where those fail.
+    Two texts without paragraphs are alike."""
     both = F.size(a) + F.size(b)
-    tries = [differences(sketch_a, sketch_b, F.lit(CELLS))]
-    for factor in (2, 4, 8):
-        cells = (3 * F.ceil((both * factor + CELLS) / 3)).cast("int")
-        tries.append(differences(sketch(a, cells), sketch(b, cells), cells))
+    tries = [differences(sketch_a, sketch_b, F.lit(CELLS_PER_ROW))]
+    for factor in (1, 2, 4):
+        per_row = F.ceil(both * factor / 2).cast("int") + CELLS_PER_ROW
+        tries.append(differences(sketch(a, per_row), sketch(b, per_row), per_row))
     return F.when(both == 0, 1.0).otherwise(1 - F.coalesce(*tries, both) / both).cast("double")
 
 
@@ -142,7 +154,7 @@ def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     own = docs.select(F.col(id_col), text.alias("text"), F.char_length(text).alias("n"))
     own = own.withColumn("digests", paragraph_digests(F.col("text"), F.col("n")))
     third = F.floor(F.col("n") / 3).cast("int")
-    cells = F.lit(CELLS)
+    cells = F.lit(CELLS_PER_ROW)
     paired = with_next(own, id_col, ["text", "digests"])
     edited = F.concat(F.substring("text", F.lit(1), F.col("n") - third), F.substring("next.text", F.lit(1), third))
     paired = paired.select(id_col, "n", "digests", F.col("next.digests").alias("next_digests"), edited.alias("edited"))
