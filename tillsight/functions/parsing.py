@@ -37,8 +37,8 @@ def _utc_wall(c: Column) -> Column:
     wall = F.when(valid, F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8)).try_cast("timestamp_ntz"))
     sign = F.when(F.substring(c, 20, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     minutes = F.when(
-        F.length(c) == 25,
-        sign * (F.substring(c, 21, 2).cast("int") * 60 + F.substring(c, 24, 2).cast("int")),
+        valid & (F.length(c) == 25),
+        sign * (F.substring(c, 21, 2).try_cast("int") * 60 + F.substring(c, 24, 2).try_cast("int")),
     ).otherwise(F.lit(0))
     return F.timestamp_add("MINUTE", -minutes, wall)
 

@@ -43,6 +43,12 @@ def approx_top_products(sales: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def sampled_lines(sales: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each line kept independently with probability ``fraction``; the same
-    seed over the same stored data keeps the same lines."""
-    return sales.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each line kept independently with probability ``fraction``.
+
+    A hash of the line's content, its copy number among equal lines and the
+    seed decides, so the same lines are kept however the data is split."""
+    columns = sales.columns
+    counted = sales.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    draw = F.shiftrightunsigned(F.xxhash64(*columns, "_copy", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    return copies.where(draw < fraction).select(*columns)

@@ -1,9 +1,8 @@
 """Market-basket analysis: product pairs, frequent item sets and rules.
 
-Baskets are the distinct products of each bill. Mining uses Spark ML's
-FP-growth, which splits the work by item across tasks through conditional
-baskets, instead of a self-join that would list every pair of lines within
-each bill.
+Baskets are the distinct products of each bill. Item sets and rules come from
+Spark ML's FP-growth, which splits the work by item across tasks through
+conditional baskets; pairs are counted by a join of the bills' products.
 """
 
 from __future__ import annotations
@@ -69,32 +68,16 @@ def association_rules(sales: DataFrame, min_support: float = 0.001, min_bills: i
 
 def product_pair_counts(sales: DataFrame, min_bills: int = 5) -> DataFrame:
     """Unordered pairs of different (brand, name) products found together on
-    at least ``min_bills`` bills, with the number of such bills."""
-    # Items are the JSON text of (brand, name): an exact, reversible encoding
-    # whatever characters brand and name contain.
-    item = F.to_json(F.struct(F.col("brand").alias("brand"), F.col("name").alias("name")))
-    b = (
-        sales.where(F.col("number").isNotNull())
-        .groupBy("number")
-        .agg(F.collect_set(item).alias("items"))
-        .select("items")
-        .cache()
-    )
-    n = b.count()
-    model = _fit(b, float(min_bills), n)
-    schema = "brand string, name string"
-    pairs = model.freqItemsets.where((F.size("items") == 2) & (F.col("freq") >= min_bills)).select(
-        F.from_json(F.col("items")[0], schema).alias("pa"),
-        F.from_json(F.col("items")[1], schema).alias("pb"),
-        "freq",
-    )
-    first_is_a = (F.col("pa.brand") < F.col("pb.brand")) | (
-        (F.col("pa.brand") == F.col("pb.brand")) & (F.col("pa.name") < F.col("pb.name"))
-    )
-    lo = F.when(first_is_a, F.col("pa")).otherwise(F.col("pb"))
-    hi = F.when(first_is_a, F.col("pb")).otherwise(F.col("pa"))
-    return pairs.select(
-        lo["brand"].alias("brand_a"), lo["name"].alias("name_a"),
-        hi["brand"].alias("brand_b"), hi["name"].alias("name_b"),
-        F.col("freq").cast("bigint").alias("bills"),
-    )
+    at least ``min_bills`` bills, with the number of such bills.
+
+    Products on fewer bills are left out first. The rest is joined to itself on
+    the bill, so the work grows with the pairs on bills, not with larger sets."""
+    product = F.struct("brand", "name")
+    lines = sales.where(F.col("number").isNotNull()).select("number", product.alias("product")).distinct()
+    common = lines.groupBy("product").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_bills).select("product")
+    lines = lines.join(common, "product", "left_semi")
+    a, b = lines.withColumnRenamed("product", "a"), lines.withColumnRenamed("product", "b")
+    pairs = a.join(b, "number").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("bills"))
+    return pairs.where(F.col("bills") >= min_bills).select(
+        F.col("a.brand").alias("brand_a"), F.col("a.name").alias("name_a"),
+        F.col("b.brand").alias("brand_b"), F.col("b.name").alias("name_b"), "bills")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillsight.functions import digits_phone, person_text
 from tillsight.functions.customers import display_text, has_display
 from tillsight.operators import sum0
+from tillsight.operators.components import connected_components
 
 DEFAULT_AS_OF = dt.date(2025, 10, 1)
 
@@ -82,38 +83,20 @@ def phone_person_edges(raw: DataFrame) -> DataFrame:
     )
 
 
-def customer_identity_clusters(raw: DataFrame, max_rounds: int = 64, checkpoint_every: int = 2) -> DataFrame:
+def customer_identity_clusters(raw: DataFrame) -> DataFrame:
     """Phones linked through shared customer names, transitively: each phone
     with the smallest phone of its connected component and the component size.
 
-    Connected components by min-label propagation over the bipartite
-    phone-person graph, with a pointer-jumping step that halves the distance
-    to the root each round. Each round is two aggregations and two joins on
-    reduced tables; lineage is cut with ``checkpoint()`` into the session's
-    shared checkpoint folder, and the loop stops when no label changes.
+    Every phone of a person is linked to the person's smallest phone, which
+    connects the same phones as all pairs would. Chains of any length end in
+    one cluster.
     """
     edges = phone_person_edges(raw)
-    links = edges.where(F.col("person").isNotNull()).select("phone", "person").cache()
-    labels = edges.select("phone").distinct().withColumn("label", F.col("phone"))
-    for i in range(max_rounds):
-        person_min = links.join(labels, "phone").groupBy("person").agg(F.min("label").alias("plabel"))
-        via_person = links.join(person_min, "person").groupBy("phone").agg(F.min("plabel").alias("cand"))
-        step = labels.join(via_person, "phone", "left").select(
-            "phone", F.least("label", F.coalesce("cand", "label")).alias("label")
-        )
-        # Pointer jumping: adopt the label of the current label.
-        hop = step.select(F.col("phone").alias("label"), F.col("label").alias("hop"))
-        nxt = step.join(hop, "label", "left").select(
-            "phone", F.least("label", F.coalesce("hop", "label")).alias("label")
-        )
-        nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.cache()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "phone").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
+    hubs = edges.where(F.col("person").isNotNull()).groupBy("person").agg(F.min("phone").alias("hub"))
+    links = edges.join(hubs, "person", "left").select("phone", F.coalesce("hub", "phone").alias("hub"))
+    labels = connected_components(links)
     # Component sizes by aggregate and join rather than a window, so that one
     # very large component is counted with partial aggregation, not in one task.
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("phones"))
-    return labels.join(sizes, "label").select("phone", F.col("label").alias("cluster"), "phones")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("phones"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("phone"), F.col("component").alias("cluster"), "phones")

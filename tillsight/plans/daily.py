@@ -167,10 +167,11 @@ def run_manifest(spark: SparkSession, raw: DataFrame, cashier: str = DEFAULT_CAS
                  zone: str = DEFAULT_ZONE, run_at: dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
     """The manifest a daily run would write, without writing the reports.
 
-    The cleaned lines are persisted once and every output is counted from
-    them, so the input is scanned once however many outputs there are.
+    The cleaned lines are persisted once and every output is computed from
+    them, so the input is scanned once however many outputs there are. Outputs
+    that fail are absent.
     """
-    columns = raw.columns
+    columns = [c.strip() for c in raw.columns]
     sales = clean_sales(select_raw(raw), cashier, zone, table_wide_sku=False)
     sales = sales.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -178,9 +179,9 @@ def run_manifest(spark: SparkSession, raw: DataFrame, cashier: str = DEFAULT_CAS
         outputs, _, _ = compute_outputs(sales, columns, has_focus)
         stamp = format_run_at(run_at)
         with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-            sizes = list(pool.map(_safe_count, outputs.values()))
+            sizes = list(pool.map(_computed_rows, outputs.values()))
         rows = [(MANIFEST, stamp, None, None)] + [
-            (name, stamp, size, len(df.columns)) for (name, df), size in zip(outputs.items(), sizes)
+            (name, stamp, size, len(df.columns)) for (name, df), size in zip(outputs.items(), sizes) if size is not None
         ]
     finally:
         sales.unpersist()
@@ -218,7 +219,7 @@ def run_daily_reports(spark: SparkSession, raw: DataFrame, out_root: str,
     when any analysis or write failed.
     """
     run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    columns = raw.columns
+    columns = [c.strip() for c in raw.columns]
     sales = clean_sales(select_raw(raw), cashier, zone, table_wide_sku=False)
     sales = sales.persist(StorageLevel.MEMORY_AND_DISK)
     root = out_root.rstrip("/")
@@ -244,7 +245,7 @@ def run_daily_reports(spark: SparkSession, raw: DataFrame, out_root: str,
                 write(name, df.observe(seen, F.count(F.lit(1)).alias("rows")))
                 return name, seen.get["rows"], None
             except Exception as exc:  # keep writing the other outputs
-                return name, _safe_count(df), f"{type(exc).__name__}: {exc}"
+                return name, None, f"{type(exc).__name__}: {exc}"
 
         # The outputs are independent Spark jobs over the cached lines; a few
         # run at once so that small reports do not leave the cluster idle.
@@ -262,7 +263,7 @@ def run_daily_reports(spark: SparkSession, raw: DataFrame, out_root: str,
                 write_failed[name] = f"{type(exc).__name__}: {exc}"
         stamp = format_run_at(run_at)
         rows = [(MANIFEST, stamp, None, None)] + [
-            (name, stamp, counts[name], len(df.columns)) for name, df in outputs.items()
+            (name, stamp, counts[name], len(df.columns)) for name, df in outputs.items() if name not in write_failed
         ]
         # One small file, so the manifest reads back in production order.
         write(MANIFEST, spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1))
@@ -277,10 +278,13 @@ def run_daily_reports(spark: SparkSession, raw: DataFrame, out_root: str,
     return spark.read.parquet(path)
 
 
-def _safe_count(df: DataFrame) -> int | None:
+def _computed_rows(df: DataFrame) -> int | None:
+    """Rows of an output with every column computed; None if that fails."""
+    seen = Observation()
     try:
-        return df.count()
-    except Exception:  # the output could not be computed at all
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+        return seen.get["rows"]
+    except Exception:  # the output is left out of the manifest
         return None
 
 

@@ -151,12 +151,12 @@ def daily_sales_reports(spark: SparkSession, data_dir: str, cashier: str = DEFAU
 # ----------------------------------------------------------- intake
 
 def ingest_raw_lines(spark: SparkSession, data_dir: str, out: str | None = None,
-                     source: str | None = None, fmt: str = "parquet") -> DataFrame:
+                     source: str | None = None, fmt: str = "parquet", multiline: bool = True) -> DataFrame:
     """Read a raw export (by default the folder's pos_lines), validate it and
     store it as the raw lines table; returns the stored table."""
     from tillsight.sources import read_export, select_raw, validate_raw, write_table
 
-    df = validate_raw(read_export(spark, source or table_path(data_dir, "pos_lines"), fmt))
+    df = validate_raw(read_export(spark, source or table_path(data_dir, "pos_lines"), fmt, multiline))
     out = out or fresh_dir(spark, "raw_lines")
     write_table(select_raw(df), out)
     return spark.read.parquet(out)

@@ -59,12 +59,12 @@ def raw_lines(spark: SparkSession, data_dir: str, table: str = "pos_lines") -> D
     return as_raw_lines(read_table(spark, data_dir, table))
 
 
-def read_export(spark: SparkSession, path: str, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
+def read_export(spark: SparkSession, path: str, fmt: str = "parquet", multiline: bool = True) -> DataFrame:
     """Read a raw export file or folder, Parquet or header-first delimited text.
 
-    Delimited text is read with every column as text. Cells with embedded
-    line breaks need ``multiline=True``, which stops Spark from splitting a
-    file between tasks, so it is off unless asked for.
+    Delimited text is read with every column as text. Quoted cells may hold
+    line breaks, so a file is read by one task. For exports known to have none,
+    ``multiline=False`` lets Spark split large files.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
@@ -93,7 +93,9 @@ def validate_raw(df: DataFrame) -> DataFrame:
 
 
 def select_raw(df: DataFrame) -> DataFrame:
-    """The standard raw columns in export order (missing ones as NULL text)."""
+    """The standard raw columns in export order (missing ones as NULL text).
+    Header names are stripped before columns are looked up."""
+    df = strip_headers(df)
     cols = [
         (F.col(c) if c in df.columns else F.lit(None).cast("string")).alias(c)
         for c in RAW_TEXT_COLUMNS

@@ -80,14 +80,32 @@ def run_late_alerts(spark: SparkSession, landing: str, out: str, checkpoint: str
 
 
 def run_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str,
-              resend_window: str = "7 days", files_per_batch: int | None = None) -> DataFrame:
-    """Pass each distinct raw line once. The seen-row set lives in the
-    checkpointed state store; an exact re-send repeats ``exported_at``, so
-    with the watermark on that column a row's state is dropped once the feed
-    has moved ``resend_window`` past it."""
-    feed = read_feed(spark, landing, files_per_batch).withWatermark("exported_at", resend_window)
-    run_to_end(_append(feed.dropDuplicates(RAW_COLUMNS), out, checkpoint))
-    return spark.read.parquet(out)
+              files_per_batch: int | None = None) -> DataFrame:
+    """Pass each distinct raw line once, however late it is sent again.
+
+    An exact re-send repeats ``exported_at``, so a batch is compared with the
+    stored lines of its own export days only. A batch that runs again after a
+    restart is not compared with what it wrote itself, and replaces that.
+    """
+    day = F.floor(F.unix_micros("exported_at") / 86_400_000_000)
+    parts = ["exported_day", "_batch"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new = select_raw(batch).withColumns({"exported_day": F.coalesce(day, F.lit(-1)), "_batch": F.lit(batch_id).cast("long")})
+        # Makes the table on the first batch and leaves a stored one alone.
+        new.limit(0).write.mode("ignore").partitionBy(*parts).parquet(out)
+        days = [r["exported_day"] for r in new.select("exported_day").distinct().collect()]
+        stored = spark.read.schema(new.schema).parquet(out).where(
+            F.col("exported_day").isin(days) & (F.col("_batch") != batch_id))
+        seen = new.unionByName(stored).groupBy(*RAW_COLUMNS, "exported_day").agg(
+            F.count(F.when(F.col("_batch") != batch_id, 1)).alias("before"))
+        fresh = seen.where("before = 0").drop("before").withColumn("_batch", F.lit(batch_id).cast("long"))
+        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(out)
+
+    run_to_end(
+        read_feed(spark, landing, files_per_batch).writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(process).trigger(availableNow=True).start())
+    return spark.read.parquet(out).select(*RAW_COLUMNS)
 
 
 # --------------------------------------------------------------- changelog
