@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.sources.storage import fresh_dir
@@ -38,11 +38,30 @@ def runs_of(owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.append(first[1:] - 1, len(owner) - 1) if len(first) else first
 
 
+class WorkTables:
+    """Tables that one job writes to new folders of the shared root, for itself,
+    and deletes once nothing reads them again."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self._paths = spark, {}
+
+    def write(self, df: DataFrame, label: str) -> DataFrame:
+        """``df`` written once and read from there."""
+        path = fresh_dir(self.spark, label)
+        df.write.parquet(path)
+        self._paths[label] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *labels: str) -> None:
+        """Delete tables that this object wrote."""
+        for label in labels:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(label))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the shared folder and read from there."""
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` written once to the shared folder, to stay there, and read from it."""
+    return WorkTables(df.sparkSession).write(df, label)
 
 
 def join_gathered(docs: DataFrame, rows: DataFrame, how: str, name: str) -> DataFrame:
@@ -70,19 +89,20 @@ def repeated_spans(docs: DataFrame, length: int, anchors: Callable[[str], Anchor
                 **{n: np.concatenate([getattr(a, n) for _, a in found]).astype(np.int32) for n in ("first", "last")},
                 **{n: np.concatenate([getattr(a, n) for _, a in found]).view(np.int64) for n in ("core", "whole")}})
 
-    every = stored(docs.mapInPandas(find, "key long, first int, last int, core long, whole long"), "anchors")
-    # Cores that occur again, and whether everything around them does too.
-    cores = every.groupBy("core").agg(
-        F.count(F.lit(1)).alias("n"), (F.min("whole") == F.max("whole")).alias("alike")).where("n > 1").select("core", "alike")
-    shared = stored(every.join(cores, "core"), "shared-anchors")
-    mixed = shared.where("NOT alike")
-    contexts = stored(mixed.groupBy("core", "whole").agg(
+    work = WorkTables(docs.sparkSession)
+    every = work.write(docs.mapInPandas(find, "key long, first int, last int, core long, whole long"), "anchors")
+    cores = every.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    shared = work.write(every.join(cores, "core", "left_semi"), "shared-anchors")
+    work.drop("anchors")
+
+    # All that an anchor's windows span, once each. What occurs again is repeated whole.
+    contexts = work.write(shared.groupBy("core", "whole").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last")).alias("one")), "contexts")
-    copied = mixed.join(contexts.where("n > 1").select("core", "whole"), ["core", "whole"], "left_semi")
-    whole = shared.where("alike").unionByName(copied.select(shared.columns)).select("key", "first", "last")
+    whole = shared.join(contexts.where("n > 1").select("core", "whole"), ["core", "whole"], "left_semi").select("key", "first", "last")
 
-    # One of each context stands for all: compare their windows one by one.
-    ranges = contexts.select("one.key", "one.first", "one.last")
+    # Where one core has several contexts, compare their windows one by one.
+    mixed = contexts.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    ranges = contexts.join(mixed, "core", "left_semi").select("one.key", "one.first", "one.last")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -94,12 +114,14 @@ def repeated_spans(docs: DataFrame, length: int, anchors: Callable[[str], Anchor
                     "hash": np.concatenate(hashes).view(np.int64)})
 
     asked = join_gathered(docs, ranges, "inner", "ranges")
-    single = stored(asked.mapInPandas(compare, "key long, first int, hash long"), "windows")
+    single = work.write(asked.mapInPandas(compare, "key long, first int, hash long"), "windows")
     again = single.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     edges = single.join(again, "hash", "left_semi").select("key", "first", F.col("first").alias("last"))
     by_first = Window.partitionBy("key").orderBy("first", "last")
     reached = F.max("last").over(by_first.rowsBetween(Window.unboundedPreceding, -1)) + length
     runs = whole.unionByName(edges).withColumn("new", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
     runs = runs.withColumn("run", F.sum("new").over(by_first.rowsBetween(Window.unboundedPreceding, 0)))
-    return stored(runs.groupBy("key", "run").agg(
+    spans = stored(runs.groupBy("key", "run").agg(
         F.min("first").alias("first"), (F.max("last") + length).alias("end")).drop("run"), "spans")
+    work.drop("shared-anchors", "contexts", "windows")
+    return spans
