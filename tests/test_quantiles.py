@@ -20,7 +20,7 @@ def test_matches_numpy(spark):
     data += [("big", float(x)) for x in rng.normal(1000, 300, 30000).round(2)]
     data += [("g1", None)]
     df = spark.createDataFrame(data, "k string, v double")
-    got = {r.k: [r.q0, r.q1, r.q2, r.q3] for r in exact_quantiles(df, ["k"], "v", PROBS, accuracy=1000).collect()}
+    got = {r.k: [r.q0, r.q1, r.q2, r.q3] for r in exact_quantiles(df, ["k"], "v", PROBS).collect()}
     groups = {}
     for k, v in data:
         if v is not None:

@@ -1,80 +1,28 @@
 """Exact grouped quantiles without holding a group in memory.
 
-Spark's exact ``percentile`` merges, per group, a map of every distinct
-value, so one very large group must fit in one task's memory. Here an
-approximate quantile sketch (Greenwald-Khanna, rank error about n/accuracy)
-first brackets the two ranks each quantile needs in a narrow value range. One
-aggregate counts, per bracket, the values below it and up to its top; that
-proves the bracket holds the needed ranks, and a bracket that does not (which
-happens for small groups) is widened to the whole group. Only the values
-inside the brackets are then ranked. Every pass is an aggregate with partial
-aggregation or a window over bracketed rows, so a hot group is never sorted or
-gathered whole.
+Spark's exact ``percentile`` merges, per group, a map of every distinct value, so
+one very large group must fit in one task's memory. Here equal values are counted
+first, and ranks are read off the running counts (see ``running_sum``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.running import running_sum
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
-                    accuracy: int = 10000) -> DataFrame:
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
     """One row per group with ``q<i>`` the exact ``probs[i]`` quantile of
-    ``value``, interpolating linearly between the values at ranks
-    floor((n-1)p)+1 and the next (the NumPy and pandas default). NULL values
-    are ignored."""
-    rows = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    slack = 3.0 / accuracy
-    bounds = []
-    for p in probs:
-        bounds += [max(p - slack, 0.0), min(p + slack, 1.0)]
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", bounds, accuracy).alias("_b"),
-    )
-    k = [F.floor((F.col("_n") - 1) * F.lit(p)).cast("bigint") + 1 for p in probs]
-    v = F.col("_v")
-    counts = rows.join(stats, keys).groupBy(*keys, "_n", "_b").agg(*[
-        agg
-        for i in range(len(probs))
-        for agg in (
-            F.count(F.when(v < F.col("_b")[2 * i], 1)).alias(f"_below{i}"),
-            F.count(F.when(v <= F.col("_b")[2 * i + 1], 1)).alias(f"_upto{i}"),
-        )
-    ])
-    # A bracket is kept when it provably holds ranks k and k+1 (or k alone
-    # when k is the last rank); otherwise it becomes the whole group.
-    brackets = []
+    ``value``, interpolating linearly between neighbouring ranks (the NumPy and
+    pandas default). NULL values are ignored."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(
+        *keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    quantiles = []
     for i, p in enumerate(probs):
-        ok = (F.col(f"_below{i}") < k[i]) & (F.col(f"_upto{i}") >= F.least(k[i] + 1, F.col("_n")))
-        pos = (F.col("_n") - 1) * F.lit(p)
-        brackets.append(F.struct(
-            F.lit(i).alias("_i"),
-            F.when(ok, F.col("_b")[2 * i]).alias("_lo"),
-            F.when(ok, F.col("_b")[2 * i + 1]).alias("_hi"),
-            F.when(ok, F.col(f"_below{i}")).otherwise(F.lit(0)).alias("_off"),
-            k[i].alias("_k"),
-            (pos - F.floor(pos)).alias("_frac"),
-        ))
-    plan = counts.select(*keys, F.array(*brackets).alias("_br"))
-    inside = (
-        rows.join(plan, keys)
-        .select(*keys, "_v", F.explode(F.filter(
-            "_br", lambda b: (b["_lo"].isNull() | (v >= b["_lo"])) & (b["_hi"].isNull() | (v <= b["_hi"]))
-        )).alias("_t"))
-        .select(*keys, "_v", "_t.*")
-    )
-    rank = F.col("_off") + F.row_number().over(Window.partitionBy(*keys, "_i").orderBy("_v"))
-    kk = F.col("_k")
-    ranked = inside.withColumn("_r", rank).where(F.col("_r").between(kk, kk + 1))
-    picked = ranked.groupBy(*keys, "_i").agg(
-        F.max(F.when(F.col("_r") == kk, F.col("_v"))).alias("_a"),
-        F.max(F.when(F.col("_r") == kk + 1, F.col("_v"))).alias("_c"),
-        F.max("_frac").alias("_f"),
-    )
-    a, c, f = F.col("_a"), F.col("_c"), F.col("_f")
-    q = F.when(c.isNull(), a).otherwise(a + f * (c - a))
-    return picked.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_i") == i, q)).alias(f"q{i}") for i in range(len(probs))]
-    )
+        rank = (F.col("total") - 1) * F.lit(p)  # from 0
+        low = F.min(F.when(F.col("upto") > F.floor(rank), F.col("_v")))
+        high = F.min(F.when(F.col("upto") > F.ceil(rank), F.col("_v")))
+        quantiles.append((low + F.max(rank - F.floor(rank)) * (high - low)).alias(f"q{i}"))
+    return running_sum(counts, keys, ["_v"], "_n").groupBy(*keys).agg(*quantiles)

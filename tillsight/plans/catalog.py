@@ -52,17 +52,15 @@ def catalog_skus(entries: DataFrame) -> DataFrame:
 def catalog_price_deviation(sales_with_instant: DataFrame, entries: DataFrame) -> DataFrame:
     """Till price against the list price valid at the sale instant, per product.
 
-    Lines meet products through the canonical code, then the product's
-    versions through an equi-join on product_id with the interval as a
-    filter; a product has only a handful of versions, so the join does not
-    multiply lines by more than that.
+    The catalogue's price intervals are first keyed by canonical code, so the
+    lines are joined once, with the interval as a filter; a code has only a
+    handful of versions, so the join does not multiply lines by more than that.
     """
     lines = sales_with_instant.where(F.col("sale_instant").isNotNull() & (F.col("sku") != "")).select(
         "sku", "sale_instant", "saleUnitPrice"
     )
-    matched = lines.join(catalog_skus(entries), "sku")
     hist = catalog_price_history(entries).where(F.col("mrp").isNotNull())
-    priced = matched.join(hist, "product_id").where(
+    priced = lines.join(catalog_skus(entries).join(hist, "product_id"), "sku").where(
         (F.col("valid_from") <= F.col("sale_instant"))
         & (F.col("valid_to").isNull() | (F.col("sale_instant") < F.col("valid_to")))
     )

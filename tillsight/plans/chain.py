@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import band_label, day_part_of_hour
 from tillsight.operators import TOTAL, bills, sum0, top_k, with_time_segment
+from tillsight.operators.running import running_sum
 from tillsight.plans.reports import segment_summary
 from tillsight.settings import BAND_WIDTH
 
@@ -137,18 +138,13 @@ def product_abc_classes(sales: DataFrame, a_share: float = 0.8, b_share: float =
     """A/B/C class of each product by the cumulative share of its category's
     sales taken by the products before it in descending order of sales."""
     prod = sales.groupBy("category", "brand", "name").agg(sum0("totalAmount").alias("total_sales"))
-    order = Window.partitionBy("category").orderBy(F.desc("total_sales"), F.asc("brand"), F.asc("name"))
-    running = F.sum("total_sales").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum("total_sales").over(Window.partitionBy("category"))
-    t = prod.select("category", "brand", "name", "total_sales",
-                    running.alias("_cum"), total.alias("_tot"))
-    pos = F.col("_tot") > 0
-    cum_share = F.col("_cum").cast("double") / F.col("_tot").cast("double")
-    before = (F.col("_cum") - F.col("total_sales")).cast("double") / F.col("_tot").cast("double")
+    ranked = running_sum(prod, ["category"], [F.desc("total_sales"), F.asc("brand"), F.asc("name")], "total_sales")
+    total = F.col("total").cast("double")
+    before = (F.col("upto") - F.col("total_sales")).cast("double") / total
     klass = F.when(before < a_share, "A").when(before < b_share, "B").otherwise("C")
-    return t.select("category", "brand", "name", "total_sales",
-                    F.when(pos, cum_share).alias("cum_share"),
-                    F.when(pos, klass).alias("abc_class"))
+    return ranked.select("category", "brand", "name", "total_sales",
+                         F.when(total > 0, F.col("upto").cast("double") / total).alias("cum_share"),
+                         F.when(total > 0, klass).alias("abc_class"))
 
 
 def monthly_top_price_band(sales: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ with the latest ``exported_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions import parse_decimal, sale_instant
 from tillsight.operators import latest_per_key, sum0
 from tillsight.settings import RAW_COLUMNS
+from tillsight.sources.blocks import BlockTable
 
 LINE_KEY = ["number", "line_no"]
 
@@ -23,10 +24,15 @@ def mergeable(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("number").isNotNull() & (F.col("number") != ""))
 
 
-def current_lines(raw: DataFrame) -> DataFrame:
+def current_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest version of every (number, line_no). The result does not depend
-    on how the input was split into batches or in which order they came."""
-    return latest_per_key(mergeable(raw).select(*RAW_COLUMNS), LINE_KEY, "exported_at")
+    on how the input was split into batches or in which order they came.
+
+    ``columns`` names what to carry beside the key and ``exported_at``; a report
+    that needs few columns reads and shuffles only those.
+    """
+    wanted = RAW_COLUMNS if columns is None else [*LINE_KEY, *columns, "exported_at"]
+    return latest_per_key(mergeable(raw).select(*wanted), LINE_KEY, "exported_at")
 
 
 def merge_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -46,53 +52,54 @@ def bill_totals(current: DataFrame) -> DataFrame:
     )
 
 
-# Bills per storage block of the current table: bill numbers run in sequence
-# per store, so a block of consecutive numbers is written together.
-BLOCK_SIZE = 10000
+# Bill numbers run in sequence per store, so a block of consecutive numbers is
+# stored together. Stores share 256 groups of at most 2^17 blocks each.
+BLOCK_SIZE = 10_000
+STORE_GROUPS = 256
+GROUP_BLOCKS = 1 << 17
+
 
+def storage_block(number: str = "number") -> Column:
+    """Block of a bill in the stored tables, from its store and the last nine
+    digits of its number: new bills land in few recent blocks. Numbers without a
+    '/' or digits at the end share one block per group."""
+    group = F.pmod(F.xxhash64(F.substring_index(number, "/", 1)), F.lit(STORE_GROUPS))
+    digits = F.regexp_extract(number, r"/.*?([0-9]{1,9})\s*\z", 1).try_cast("bigint")
+    block = F.coalesce(F.floor(digits / BLOCK_SIZE), F.lit(GROUP_BLOCKS - 1))
+    return (group * GROUP_BLOCKS + block).cast("bigint")
 
-def storage_block(number: Column | str = "number") -> Column:
-    """Partition value of a bill in the stored current table: its store
-    prefix and the block of its sequence number, so new bills land in a few
-    recent blocks and a merge rewrites only those."""
-    n = F.col(number) if isinstance(number, str) else number
-    store = F.substring_index(n, "/", 1)
-    seq = F.regexp_extract(n, r"([0-9]+)\s*\z", 1)
-    block = F.when(seq != "", (F.substring(seq, -9, 9).cast("bigint") / BLOCK_SIZE).cast("bigint"))
-    return F.concat_ws("-", store, F.coalesce(block.cast("string"), F.lit("x")))
 
+def current_table(spark: SparkSession, table: str) -> BlockTable:
+    """The stored current lines at ``table``."""
+    return BlockTable(spark, table, ", ".join(
+        f"{c} {'timestamp' if c == 'exported_at' else 'string'}" for c in RAW_COLUMNS))
 
-def merge_batch_into_table(spark, batch: DataFrame, table: str) -> int:
+
+def merge_batch_into_table(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Merge one export batch into the stored current table at ``table``.
 
-    Only the storage blocks the batch touches are read, merged and replaced
-    (dynamic partition overwrite); a later exported_at replaces a stored line
-    and an earlier one never does. The merged blocks are checkpointed to the
-    shared checkpoint folder first, so the table is never overwritten while
-    it is being read. Merging the same batch twice leaves the table
-    unchanged, so a restarted job may safely repeat its last batch. Returns
-    the number of blocks rewritten.
+    Only the blocks that the batch touches are read and replaced. A later
+    exported_at replaces a stored line and an earlier one never does, so a
+    restarted job may repeat its last batch.
     """
-    from tillsight.sources.storage import shared_root
-
-    shared_root(spark)
-    incoming = mergeable(batch).select(*RAW_COLUMNS).withColumn("_block", storage_block())
-    touched = [r._block for r in incoming.select("_block").distinct().collect()]
-    if not touched:
-        return 0
-    try:
-        stored = spark.read.parquet(table).where(F.col("_block").isin(touched))
-    except Exception:  # no table yet: the first batch creates it
-        stored = None
-    both = incoming if stored is None else incoming.unionByName(stored.select(*RAW_COLUMNS, "_block"))
-    merged = latest_per_key(both, LINE_KEY + ["_block"], "exported_at").checkpoint()
-    (
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_block").parquet(table)
-    )
-    return len(touched)
+    lines = mergeable(batch).select(*RAW_COLUMNS).withColumn("block", storage_block())
+    current_table(spark, table).merge(
+        lines, lambda stored, new: latest_per_key(stored.unionByName(new), [*LINE_KEY, "block"], "exported_at"))
 
 
-def read_current_table(spark, table: str) -> DataFrame:
+def read_current_table(spark: SparkSession, table: str) -> DataFrame:
     """The stored current table without its storage column."""
-    return spark.read.parquet(table).select(*RAW_COLUMNS)
+    return current_table(spark, table).read().select(*RAW_COLUMNS)
+
+
+def bill_table(spark: SparkSession, table: str) -> BlockTable:
+    """The stored totals of ``bill_totals`` at ``table``."""
+    return BlockTable(spark, table, "number string, lines long, total decimal(28,4), first_sale timestamp, last_export timestamp")
+
+
+def refresh_bill_table(spark: SparkSession, batch: DataFrame, lines: str, table: str) -> None:
+    """Total anew, from the stored lines at ``lines``, the bills in the blocks
+    that a merged batch touched, and replace these blocks of the bill table."""
+    touched = mergeable(batch).select(storage_block().alias("block")).distinct()
+    stored = current_table(spark, lines).read().join(touched, "block", "left_semi")
+    bill_table(spark, table).replace(bill_totals(stored).withColumn("block", storage_block()))

@@ -364,7 +364,7 @@ def bill_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     from tillsight.plans import payments
     from tillsight.plans.current import current_lines
 
-    return payments.bill_payment_reconciliation(current_lines(raw_lines(spark, data_dir)),
+    return payments.bill_payment_reconciliation(current_lines(raw_lines(spark, data_dir), ["totalAmount"]),
                                                 read_table(spark, data_dir, "bill_payments"))
 
 
@@ -378,7 +378,7 @@ def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillsight.plans import payments
     from tillsight.plans.current import current_lines
 
-    return payments.basket_size_distribution(current_lines(raw_lines(spark, data_dir)))
+    return payments.basket_size_distribution(current_lines(raw_lines(spark, data_dir), ["totalAmount"]))
 
 
 # ----------------------------------------------------------- baskets
@@ -484,7 +484,7 @@ def bill_total_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillsight.plans.current import bill_totals, current_lines
     from tillsight.plans.outliers import bill_total_outliers as outliers
 
-    return outliers(bill_totals(current_lines(raw_lines(spark, data_dir))))
+    return outliers(bill_totals(current_lines(raw_lines(spark, data_dir), ["date", "totalAmount"])))
 
 
 def shared_root_for(spark: SparkSession) -> str:

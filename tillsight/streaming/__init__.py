@@ -4,7 +4,6 @@ from tillsight.streaming.feed import read_feed, run_to_end
 from tillsight.streaming.jobs import (
     late_line_counts,
     late_lines,
-    read_changelog,
     run_bill_totals,
     run_clean,
     run_dedup,
@@ -18,7 +17,6 @@ from tillsight.streaming.jobs import (
 __all__ = [
     "late_line_counts",
     "late_lines",
-    "read_changelog",
     "read_feed",
     "run_bill_totals",
     "run_clean",

@@ -9,19 +9,16 @@ a scheduled or restarted job continues without losing or repeating lines.
 
 from __future__ import annotations
 
-import json
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillsight.functions import hour_start, instant_to_local, parse_decimal, sale_instant
+from tillsight.functions import hour_start, instant_to_local, sale_instant
 from tillsight.operators import sum0
 from tillsight.plans.chain import daily_category_sales
 from tillsight.plans.cleaning import clean_sales, clean_sales_with_instant
+from tillsight.plans.current import bill_table, merge_batch_into_table, read_current_table, refresh_bill_table
 from tillsight.settings import DEFAULT_CASHIER, DEFAULT_ZONE, RAW_COLUMNS
+from tillsight.sources.blocks import BlockTable
 from tillsight.sources.raw import select_raw
 from tillsight.streaming.feed import read_feed, run_to_end
 
@@ -108,27 +105,9 @@ def run_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str,
     return spark.read.parquet(out).select(*RAW_COLUMNS)
 
 
-# --------------------------------------------------------------- changelog
-
-def _changelog_writer(out: str):
-    """foreachBatch sink that stores each micro-batch's updated rows under
-    its own batch folder; rewriting a batch after a restart replaces that
-    folder, so the sink is idempotent."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{out}/_batch={batch_id}"
-        )
-
-    return write
+# --------------------------------------------------------------- live tables
 
-
-def read_changelog(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The current table of a changelog: per key, the row of the latest batch."""
-    log = spark.read.option("basePath", out).parquet(f"{out}/_batch=*")
-    best = F.max(F.struct("_batch", *[F.col(c) for c in log.columns if c not in keys and c != "_batch"]))
-    cur = log.groupBy(*keys).agg(best.alias("_r"))
-    return cur.select(*keys, "_r.*").drop("_batch")
+HOURLY_COLUMNS = "hour_start timestamp_ntz, category string, lines long, total_sales decimal(28,4), units_sold decimal(28,4), late_lines long"
 
 
 def hourly_updates(spark: SparkSession, landing: str, zone: str = DEFAULT_ZONE,
@@ -154,13 +133,21 @@ def run_hourly_category_sales(spark: SparkSession, landing: str, out: str, check
 
     The running sums live in Spark's checkpointed state store, keyed by
     (hour, category), so state grows with hours x categories, never with
-    lines. Each micro-batch emits only the rows it changed.
+    lines. Each micro-batch emits only the rows it changed, which replace
+    theirs in the stored table, day by day.
     """
-    agg = hourly_updates(spark, landing, zone, files_per_batch=files_per_batch)
+    table = BlockTable(spark, out, HOURLY_COLUMNS)
+
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        rows = batch.withColumn("block", F.unix_date(F.to_date("hour_start")).cast("long")).persist()
+        table.merge(rows, lambda stored, new: stored.join(new, ["hour_start", "category"], "left_anti").unionByName(new))
+        rows.unpersist()
+
     q = (
-        agg.writeStream.outputMode("update")
+        hourly_updates(spark, landing, zone, files_per_batch=files_per_batch)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_changelog_writer(out))
+        .foreachBatch(process)
         .trigger(availableNow=True)
         .start()
     )
@@ -169,96 +156,34 @@ def run_hourly_category_sales(spark: SparkSession, landing: str, out: str, check
 
 
 def hourly_table(spark: SparkSession, out: str) -> DataFrame:
-    cur = read_changelog(spark, out, ["hour_start", "category"])
+    cur = BlockTable(spark, out, HOURLY_COLUMNS).read()
     return cur.where(F.col("lines") > 0).select("hour_start", "category", "lines", "total_sales", "units_sold")
 
 
 def late_line_counts(spark: SparkSession, out: str) -> DataFrame:
     """Lines dropped as too late, per hour and category."""
-    cur = read_changelog(spark, out, ["hour_start", "category"])
+    cur = BlockTable(spark, out, HOURLY_COLUMNS).read()
     return cur.where(F.col("late_lines") > 0).select("hour_start", "category", "late_lines")
 
 
-# --------------------------------------------------------------- bill totals
-
-BILL_STATE_SCHEMA = "lines string"
-BILL_OUTPUT_SCHEMA = (
-    "number string, lines long, total decimal(28,4), first_sale timestamp, last_export timestamp"
-)
-
-
-def bill_state_function():
-    """The per-bill state update for ``applyInPandasWithState``.
-
-    Built as a closure so that Spark ships it to the Python workers by value,
-    helpers included. The state is the bill's current lines (at most a bill's
-    length) as JSON, keyed by line number.
-    """
-
-    def version_key(v: list) -> tuple:
-        # The latest export wins; versions exported at the same moment are
-        # ordered by content so the outcome never depends on arrival order.
-        return (v[0], v[1] or "", -1 if v[2] is None else v[2])
-
-    def update(key, frames, state: GroupState):
-        (number,) = key
-        lines = json.loads(state.get[0]) if state.exists else {}
-        for pdf in frames:
-            for row in pdf.itertuples(index=False):
-                new = [
-                    int(row.exported_us),
-                    None if pd.isna(row.amount) else str(row.amount),
-                    None if pd.isna(row.sale_us) else int(row.sale_us),
-                ]
-                old = lines.get(row.line_no)
-                if old is None or version_key(new) > version_key(old):
-                    lines[row.line_no] = new
-        state.update((json.dumps(lines),))
-        total = sum((Decimal(v[1]) for v in lines.values() if v[1] is not None), Decimal(0))
-        sales = [v[2] for v in lines.values() if v[2] is not None]
-        last = max(v[0] for v in lines.values())
-        yield pd.DataFrame({
-            "number": [number],
-            "lines": [len(lines)],
-            "total": [total],
-            "first_sale": [pd.Timestamp(min(sales), unit="us", tz="UTC") if sales else pd.NaT],
-            "last_export": [pd.Timestamp(last, unit="us", tz="UTC")],
-        })
-
-    return update
-
-
 def run_bill_totals(spark: SparkSession, landing: str, out: str, checkpoint: str,
                     files_per_batch: int | None = None) -> DataFrame:
-    """Running bill totals that apply line corrections as they arrive.
+    """Keep a table of bill totals that applies line corrections as they arrive.
 
-    Per bill number, the current version of each line (latest exported_at)
-    is kept in the state store by ``applyInPandasWithState``, so a correction
-    replaces its line's amount instead of adding to it, also across restarts.
+    Each batch is merged into the stored current lines, so a correction replaces
+    its line, and the bills stored with the lines it touched are totalled anew.
+    Both steps give the same tables when a restarted job repeats its last batch.
     """
-    feed = read_feed(spark, landing, files_per_batch).where(
-        F.col("number").isNotNull() & (F.col("number") != "")
-    )
-    slim = feed.select(
-        "number", "line_no",
-        F.unix_micros("exported_at").alias("exported_us"),
-        F.coalesce(parse_decimal("totalAmount"), F.lit(0)).cast("decimal(18,4)").cast("string").alias("amount"),
-        F.unix_micros(sale_instant("date")).alias("sale_us"),
-    )
-    q = (
-        slim.groupBy("number")
-        .applyInPandasWithState(bill_state_function(), BILL_OUTPUT_SCHEMA, BILL_STATE_SCHEMA, "update",
-                                GroupStateTimeout.NoTimeout)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_changelog_writer(out))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
-    return read_changelog(spark, out, ["number"]).select(
-        "number", "lines", "total", "first_sale", "last_export"
-    )
+    lines, bills = f"{out}/lines", f"{out}/bills"
+
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        merge_batch_into_table(spark, batch, lines)
+        refresh_bill_table(spark, batch, lines, bills)
+
+    run_to_end(
+        read_feed(spark, landing, files_per_batch).writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(process).trigger(availableNow=True).start())
+    return bill_table(spark, bills).read().drop("block")
 
 
 # --------------------------------------------------------------- incremental daily table
@@ -306,29 +231,12 @@ def run_incremental_daily(spark: SparkSession, landing: str, out: str, checkpoin
     )
 
 
-__all__ = [
-    "BILL_OUTPUT_SCHEMA",
-    "late_line_counts",
-    "late_lines",
-    "read_changelog",
-    "run_bill_totals",
-    "run_clean",
-    "run_dedup",
-    "run_hourly_category_sales",
-    "run_incremental_daily",
-    "run_ingest",
-    "run_late_alerts",
-]
-
-
 def run_upsert_current(spark: SparkSession, landing: str, table: str, checkpoint: str,
                        files_per_batch: int | None = None) -> DataFrame:
     """Merge each landed export batch into the stored current table, keeping
     the latest version of every bill line. Each micro-batch rewrites only the
     storage blocks it touches; replaying a batch after a restart leaves the
     table unchanged."""
-    from tillsight.plans.current import merge_batch_into_table, read_current_table
-
     q = (
         read_feed(spark, landing, files_per_batch).writeStream
         .option("checkpointLocation", checkpoint)
