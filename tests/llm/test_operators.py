@@ -127,7 +127,9 @@ def test_language_of_held_out_texts(spark, data_root):
     assert docs.limit(3).select(identify(F.col("text"), none)["lang"]).distinct().first()[0] == "und"
 
 
-def test_contamination(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 100_000])
+def test_contamination(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("tillsight.llm.decontaminate.BROADCAST_ROWS", broadcast_rows)
     item, short = _words(20, 5), ["zig", "zag"]
     bench = spark.createDataFrame([(1, " ".join(item).upper()), (2, "Zig, zag"), (3, None), (4, "--")], "item_id long, text string")
     filler = _words(30, 6)

@@ -39,9 +39,9 @@ def benchmark_phrases(benchmark: DataFrame, n_words: int = 13,
     return phrases.distinct().withColumn("phrase_id", F.xxhash64("phrase"))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """``df``, to be broadcast if its counted rows are few; else joined by shuffle."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+def _is_small(df: DataFrame) -> bool:
+    """Whether the counted rows of ``df`` are few enough to broadcast."""
+    return df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
 
 
 def rarest_terms(docs: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def rarest_terms(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     that term's offset. ``docs`` has ``text``; all of it is counted."""
     terms = phrases.select("phrase_id", "phrase").distinct().select("phrase_id", "phrase", F.posexplode("phrase").alias("offset", "term"))
     wanted = terms.select("term").distinct().checkpoint()
-    counts = docs.select(F.explode(words_of(F.col("text"))).alias("term")).join(_small(wanted), "term").groupBy(
+    side = F.broadcast(wanted) if _is_small(wanted) else wanted
+    counts = docs.select(F.explode(words_of(F.col("text"))).alias("term")).join(side, "term").groupBy(
         "term").agg(F.count(F.lit(1)).alias("n"))
     return terms.join(counts, "term", "left").groupBy("phrase_id").agg(
         F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term")).alias("r"), F.first("phrase").alias("phrase"),
@@ -59,9 +60,16 @@ def rarest_terms(docs: DataFrame, phrases: DataFrame) -> DataFrame:
 def postings(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
     """Positional index of ``docs`` (key, text) for ``terms``: term, key, position
     (from 0) and ``near``, the words up to ``reach`` away, in order."""
-    placed = docs.select("key", words_of(F.col("text")).alias("w")).select("key", "w", F.posexplode("w").alias("position", "term"))
+    words = docs.select("key", words_of(F.col("text")).alias("w"))
+    at = F.posexplode("w").alias("position", "term")
+    if _is_small(terms):
+        placed = words.select("key", "w", at).join(F.broadcast(terms), "term")
+    else:  # Places are shuffled without their text, which they meet again after that.
+        places = words.select("key", at).join(terms, "term").groupBy("key").agg(
+            F.collect_set(F.struct("position", "term")).alias("places"))
+        placed = words.dropDuplicates(["key"]).join(places, "key").select("key", "w", F.inline("places"))
     first = F.greatest(F.col("position") - reach, F.lit(0))
-    return placed.join(_small(terms), "term").select(
+    return placed.select(
         "term", "key", "position", first.alias("first"),
         F.slice("w", first + 1, F.col("position") - first + 1 + reach).alias("near"))
 
