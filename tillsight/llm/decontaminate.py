@@ -50,7 +50,7 @@ def rarest_terms(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     terms = phrases.select("phrase_id", "phrase").distinct().select("phrase_id", "phrase", F.posexplode("phrase").alias("offset", "term"))
     wanted = terms.select("term").distinct().checkpoint()
     side = F.broadcast(wanted) if _is_small(wanted) else wanted
-    counts = docs.select(F.explode(words_of(F.col("text"))).alias("term")).join(side, "term").groupBy(
+    counts = docs.select(F.explode_outer(words_of(F.col("text"))).alias("term")).join(side, "term").groupBy(
         "term").agg(F.count(F.lit(1)).alias("n"))
     return terms.join(counts, "term", "left").groupBy("phrase_id").agg(
         F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term")).alias("r"), F.first("phrase").alias("phrase"),
@@ -61,7 +61,8 @@ def postings(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
     """Positional index of ``docs`` (key, text) for ``terms``: term, key, position
     (from 0) and ``near``, the words up to ``reach`` away, in order."""
     words = docs.select("key", words_of(F.col("text")).alias("w"))
-    at = F.posexplode("w").alias("position", "term")
+    # The outer form keeps Spark from adding filters that split each text again.
+    at = F.posexplode_outer("w").alias("position", "term")
     if _is_small(terms):
         placed = words.select("key", "w", at).join(F.broadcast(terms), "term")
     else:  # Places are shuffled without their text, which they meet again after that.
