@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillsight.llm.decontaminate import benchmark_phrases, contamination, find_phrases
-from tillsight.llm.fingerprints import compare_edits
+from tillsight.llm.fingerprints import compare_edits, paragraph_digests
 from tillsight.llm.language import identify, learn_languages
 from tillsight.llm.packing import best_fit, pack_documents
 from tillsight.llm.sharding import shard_rows
@@ -177,3 +177,19 @@ def test_fingerprints_of_edits(spark):
         assert got[i]["near_edited"] > 0.3 and got[i]["near_next"] < 0.2
     assert got[0]["near_edited"] == got[2]["near_edited"] == 1
     assert got[0]["fingerprint"] == got[1]["fingerprint"]
+
+
+def test_fingerprints_cut_texts_of_any_length_alike(spark):
+    """An edit that makes a text shorter, or changes a few scattered words of a
+    long one, leaves the other paragraphs as they were."""
+    long, changed = _words(20_000, 9), _words(20_000, 9)
+    for at in range(500, 20_000, 1000):
+        changed[at] = "edited"
+    rows = [(3, " ".join(_words(240, 11))), (2, "end"), (1, " ".join(long)), (0, " ".join(changed))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in compare_edits(docs).collect()}
+    digests = {r["doc_id"]: set(r["d"]) for r in docs.select("doc_id", paragraph_digests(F.col("text")).alias("d")).collect()}
+    assert found[3]["near_edited"] > 0.6 and found[1]["near_next"] > 0.95
+    for i, r in found.items():
+        own, following = digests[i], digests[(i - 1) % 4]
+        assert r["near_next"] == pytest.approx(1 - len(own ^ following) / (len(own) + len(following)))
