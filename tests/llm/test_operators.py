@@ -121,7 +121,7 @@ def test_language_of_held_out_texts(spark, data_root):
     model = learn_languages(docs.where(~held))
     right = docs.where(held).select((identify(F.col("text"), model)["lang"] == F.col("lang")).cast("int").alias("r"))
     assert right.agg(F.avg("r")).first()[0] > 0.95
-    odd = _frame(spark, [None, "", "12 !!", "the"]).select("text", identify(F.col("text"), model).alias("l")).collect()
+    odd = _frame(spark, [None, "", "12 !!", "the", "A.", "5 x 7"]).select("text", identify(F.col("text"), model).alias("l")).collect()
     assert {r["text"] for r in odd if r["l"]["lang"] == "und"} == {None, "", "12 !!"}
     none = learn_languages(docs.limit(0))
     assert docs.limit(3).select(identify(F.col("text"), none)["lang"]).distinct().first()[0] == "und"

@@ -55,7 +55,7 @@ class TextVectors:
         s = np.concatenate([[0], s, [0]]).astype(np.int32)
         s = s[(s > 0) | (np.roll(s, 1) > 0)]  # one gap between words, however wide
         s = np.concatenate([[0], s])
-        return s[:-2] << 12 | s[1:-1] << 6 | s[2:] if len(s) > 3 else s[:0]
+        return s[:-2] << 12 | s[1:-1] << 6 | s[2:] if len(s) > 2 else s[:0]
 
     def bundle(self, texts: list[str]) -> np.ndarray:
         """One vector per text; texts without a letter get zeros."""
