@@ -127,6 +127,14 @@ def test_language_of_held_out_texts(spark, data_root):
     assert docs.limit(3).select(identify(F.col("text"), none)["lang"]).distinct().first()[0] == "und"
 
 
+def test_languages_are_learned_from_distinct_texts(spark):
+    once = [("aa", " ".join(_words(30, i))) for i in range(20)] + [("bb", " ".join(_words(30, i, "stuvwxyz"))) for i in range(20)]
+    copies = [once[0]] * 500 + [once[20]] * 500
+    models = [learn_languages(spark.createDataFrame(rows, "lang string, text string"), rows_per_language=20) for rows in (once, once + copies)]
+    assert models[0].languages == models[1].languages == ["aa", "bb"]
+    assert np.allclose(models[0].prototypes, models[1].prototypes, atol=1e-5)
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100_000])
 def test_contamination(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr("tillsight.llm.decontaminate.BROADCAST_ROWS", broadcast_rows)

@@ -97,13 +97,14 @@ def learn_languages(labelled: DataFrame, rows_per_language: int = 4000,
                     text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Prototypes from the rows of ``labelled`` that have a text and a language.
 
-    About ``rows_per_language`` whole texts of each language are learned from,
-    chosen by a hash of the text. The driver gets one vector per language and
+    About ``rows_per_language`` distinct whole texts of each language are learned
+    from, chosen by a hash of the text; copies of a text count once. The driver gets one vector per language and
     task. Without labelled rows the model is empty and predicts ``und``.
     """
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
-    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    texts = known.select("lang", F.xxhash64("text").alias("text")).distinct()
+    sizes = {r["lang"]: r["n"] for r in texts.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32))
     rates = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, rows_per_language / n)])
@@ -118,7 +119,7 @@ def learn_languages(labelled: DataFrame, rows_per_language: int = 4000,
                 total[lang] = total.get(lang, 0) + (v / np.maximum(norm, 1)).sum(axis=0, dtype=np.float64)
         yield pd.DataFrame({"lang": list(total), "vector": [v.tolist() for v in total.values()]})
 
-    sample = known.where(draw < F.element_at(rates, F.col("lang"))).repartition(16)
+    sample = known.where(draw < F.element_at(rates, F.col("lang"))).distinct().repartition(16)
     bundles: dict[str, np.ndarray] = {}
     for r in sample.mapInPandas(add, "lang string, vector array<double>").collect():
         bundles[r["lang"]] = bundles.get(r["lang"], 0) + np.array(r["vector"])
