@@ -31,11 +31,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, once.
-    Documents without an id cannot stand for a group and all stay."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.unionByName(docs.where("doc_id IS NULL"))
+    """One document of each group of near duplicates: that with the smallest id,
+    or one without an id if the whole group lacks ids. A hash of the text decides
+    between documents of one id."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn("_row", key)
+    first = near_duplicates(keyed, id_col="_row").where("_row = component_id").select("_row").distinct()
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
