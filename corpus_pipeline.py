@@ -25,8 +25,11 @@ from tillsight.sources import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in some language learned from the labelled ones;
-    NULL, empty and letterless texts go."""
+    NULL, empty and letterless texts go. If no document has a label, every text
+    with a letter stays."""
     model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(identify(F.col("text"), model)["lang"] != UNKNOWN)
 
 
