@@ -16,6 +16,7 @@ from tillsight.llm.fingerprints import compare_edits
 from tillsight.llm.language import identify, learn_languages
 from tillsight.llm.packing import pack_documents
 from tillsight.llm.passage_dedup import drop_repeated_passages
+from tillsight.llm.piece_codec import decode_pieces, encode_pieces
 from tillsight.llm.sharding import shard_rows
 from tillsight.llm.simhash import near_duplicates
 from tillsight.llm.substring_dedup import drop_repeated_strings
@@ -32,6 +33,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def default_piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard of 16 with nearly equal bytes, equal texts together."""
     docs = read_table(spark, data_dir, "documents")
@@ -105,3 +111,13 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     found = compare_edits(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                         "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids with begin and end, and the text they give back."""
+    model = default_piece_model()
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", encode_pieces(F.col("text"), model).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", decode_pieces(F.col("ids"), model).alias("decoded"))
+    return decoded.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
