@@ -16,6 +16,7 @@ from tillsight.llm.fingerprints import compare_edits
 from tillsight.llm.language import identify, learn_languages
 from tillsight.llm.packing import pack_documents
 from tillsight.llm.passage_dedup import drop_repeated_passages
+from tillsight.llm.periodic_runs import collapse_runs, longest_run
 from tillsight.llm.piece_codec import decode_pieces, encode_pieces
 from tillsight.llm.sharding import shard_rows
 from tillsight.llm.simhash import near_duplicates
@@ -121,3 +122,15 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(
         "doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs of at least four periods and six words: their
+    number, the longest one, and digests of all runs and of the collapsed text."""
+    found = collapse_runs(docs, exponent=4, shortest=6).withColumn("run", longest_run(F.col("runs")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "run.start", "run.length", "run.period",
+        F.floor(F.col("run.length") * 1000 / F.col("run.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("kept").cast("binary"), 256).alias("collapsed_sha256"))
