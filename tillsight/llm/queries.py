@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.llm.collocations import collocations
 from tillsight.llm.decontaminate import contamination
 from tillsight.llm.fingerprints import compare_edits
 from tillsight.llm.language import identify, learn_languages
@@ -134,3 +135,8 @@ def run_summary(docs: DataFrame) -> DataFrame:
         F.floor(F.col("run.length") * 1000 / F.col("run.period")).alias("exponent_milli"),
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("kept").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that belong together most."""
+    return collocations(read_table(spark, data_dir, "documents"), limit=2000, least=10, share=50)
