@@ -23,7 +23,7 @@ from tillsight.sources.storage import fresh_dir
 
 BREAK = b"\xff"  # in no UTF-8 text
 BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
-HELD_WORDS = 1 << 22  # words that a task counts at a time
+HELD_WORDS = 1 << 20  # words that a task counts at a time
 MARKS = 1 << 26  # places for marked pairs; more pairs share places and only cost time
 ONE = 1_000_000  # the score of words that never occur apart
 MILLIONTHS = "decimal(15,0)"  # counts, so that products of two and a million are exact
