@@ -22,8 +22,8 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
-GROUP = 1 << 21  # characters split at once
-TABLE_CHARS = 1 << 25  # characters of distinct words after which a task starts its table anew
+GROUP = 1 << 18  # characters split at once
+TABLE_CHARS = 1 << 20  # characters of distinct words after which a task starts its table anew
 
 
 class _Slots(dict):
@@ -97,6 +97,16 @@ class PieceCodec:
             yield from self._encode_group(group)
 
 
+def _pack(codec: PieceCodec, texts: pd.Series, begin: bool, end: bool) -> list[bytes]:
+    before = np.array([codec.library.bos_id()] * begin, "<u4").tobytes()
+    after = np.array([codec.library.eos_id()] * end, "<u4").tobytes()
+    return [before + ids.astype("<u4").tobytes() + after for ids in codec.encode(texts.tolist())]
+
+
+def _unpack(library: SentencePieceProcessor, packed: bytes | None) -> str | None:
+    return None if packed is None else library.decode(np.frombuffer(packed, "<u4").tolist())
+
+
 def encode_pieces(text: Column, model: str, begin: bool = True, end: bool = True) -> Column:
     """The ids of a text column, packed as little-endian unsigned 32-bit integers
     (``numpy.frombuffer(ids, "<u4")`` reads them).
@@ -108,10 +118,8 @@ def encode_pieces(text: Column, model: str, begin: bool = True, end: bool = True
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = PieceCodec(model)
-        before = np.array([codec.library.bos_id()] * begin, "<u4").tobytes()
-        after = np.array([codec.library.eos_id()] * end, "<u4").tobytes()
         for texts in batches:
-            yield pd.Series([before + ids.astype("<u4").tobytes() + after for ids in codec.encode(texts.tolist())], dtype=object)
+            yield pd.Series(_pack(codec, texts, begin, end), dtype=object)
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -123,6 +131,20 @@ def decode_pieces(ids: Column, model: str) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         library = SentencePieceProcessor(model_file=model)
         for packed in batches:
-            yield pd.Series([None if p is None else library.decode(np.frombuffer(p, "<u4").tolist()) for p in packed], dtype=object)
+            yield pd.Series([_unpack(library, p) for p in packed], dtype=object)
 
     return decode(ids)
+
+
+def encode_and_decode(text: Column, model: str, begin: bool = True, end: bool = True) -> Column:
+    """``ids`` as ``encode_pieces`` packs them and the ``text`` that they give back,
+    in one pass and one Python worker a task."""
+
+    @F.pandas_udf("struct<ids: binary, text: string>")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = PieceCodec(model)
+        for texts in batches:
+            ids = _pack(codec, texts, begin, end)
+            yield pd.DataFrame({"ids": ids, "text": [_unpack(codec.library, p) for p in ids]}, dtype=object)
+
+    return both(F.coalesce(text, F.lit("")))

@@ -18,7 +18,7 @@ from tillsight.llm.language import identify, learn_languages
 from tillsight.llm.packing import pack_documents
 from tillsight.llm.passage_dedup import drop_repeated_passages
 from tillsight.llm.periodic_runs import collapse_runs, longest_run
-from tillsight.llm.piece_codec import decode_pieces, encode_pieces
+from tillsight.llm.piece_codec import encode_and_decode
 from tillsight.llm.sharding import shard_rows
 from tillsight.llm.simhash import near_duplicates
 from tillsight.llm.substring_dedup import drop_repeated_strings
@@ -117,12 +117,11 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids with begin and end, and the text they give back."""
-    model = default_piece_model()
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", encode_pieces(F.col("text"), model).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode_pieces(F.col("ids"), model).alias("decoded"))
-    return decoded.select(
-        "doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    docs = read_table(spark, data_dir, "documents")
+    coded = docs.select("doc_id", encode_and_decode(F.col("text"), default_piece_model()).alias("c"))
+    return coded.select(
+        "doc_id", F.floor(F.octet_length("c.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("c.ids", 256).alias("ids_sha256"), F.sha2(F.col("c.text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def run_summary(docs: DataFrame) -> DataFrame:
