@@ -176,7 +176,7 @@ class WordBpe:
         length = end - first
         with np.errstate(over="ignore"):
             place = np.arange(len(code)) - np.repeat(np.r_[0, first], np.diff(np.r_[0, first, len(code)]))
-            parts = LETTER_CODE[code] * POWER[place & 4095] * (place >> 12 | 1).astype(np.uint64)
+            parts = LETTER_CODE[code] * POWER[place & 4095] * (2 * (place >> 12) + 1).astype(np.uint64)
             total = np.r_[np.uint64(0), np.cumsum(parts, dtype=np.uint64)]
             hashed = total[end] - total[first] + length.astype(np.uint64)
         _, sample, which = np.unique(hashed, return_index=True, return_inverse=True)
@@ -202,8 +202,9 @@ class WordBpe:
                 group.clear()
 
         for i, text in enumerate(texts):
-            if LATIN.fullmatch(text) and not self.special.search(text):
-                group.append((i, text.lower()))
+            low = text.lower()  # a few capitals have small letters outside the classes
+            if LATIN.fullmatch(low) and not self.special.search(text):
+                group.append((i, low))
                 room -= len(text) + 1
                 if room <= 0:
                     flush()
