@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.repeats import Anchors, join_gathered, repeated_spans, runs_of
@@ -138,11 +138,12 @@ def drop_repeated_passages(docs: DataFrame, length: int = 35, id_col: str = "doc
     of those names. Passages do not cross texts and are judged on the input.
     NULL and empty texts have no words; repeated rows are copies of each other.
     """
-    added = {"key", "spans", "n_words", "n_removed", "kept"}
-    own: list[Column] = [F.col(c) for c in docs.columns if c.lower() not in added]
+    added = {"n_words", "n_removed", "kept"}
+    own = F.struct(*[F.col(c) for c in docs.columns if c.lower() not in added]).alias("own")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.select(*own, F.xxhash64(id_col, text).alias("key"))
-    spans = repeated_passages(docs.select(F.xxhash64(id_col, text).alias("key"), text.alias("text")), length)
+    key = F.xxhash64(id_col, text).alias("key")
+    spans = repeated_passages(docs.select(key, text.alias("text")), length)
     cut = F.pandas_udf(_cut, "n_words long, n_removed long, kept string")
-    cut = join_gathered(keyed, spans, "left", "spans").withColumn("_cut", cut(text, F.col("spans")))
-    return cut.select(*own, "_cut.n_words", "_cut.n_removed", "_cut.kept")
+    found = join_gathered(docs.select(own, key), spans, "left", "spans").withColumn(
+        "cut", cut(F.coalesce(F.col("own")[text_col], F.lit("")), F.col("spans")))
+    return found.select("own.*", "cut.*")

@@ -38,12 +38,12 @@ def _boundaries(sample: list, ranges: int) -> list[float]:
 
 def _deal(cells: dict[int, dict[int, int]], n_shards: int) -> dict[int, list[int]]:
     """Shard of every cell of every range. A range stays whole unless it
-    exceeds most of a shard; then its cells are dealt separately."""
+    exceeds a shard; then its cells are dealt separately."""
     target = sum(sum(c.values()) for c in cells.values()) / n_shards
     units = []
     for r, c in cells.items():
         total = sum(c.values())
-        parts = 1 if total <= 0.9 * target or len(c) == 1 else min(CELLS, int(np.ceil(total / (0.9 * target))))
+        parts = 1 if total <= target or len(c) == 1 else min(CELLS, int(np.ceil(total / (0.9 * target))))
         members: list[list[int]] = [[] for _ in range(parts)]
         loads = [(0, p) for p in range(parts)]
         for cell in sorted(c, key=lambda x: (-c[x], x)):

@@ -167,7 +167,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 16 << 20, paylo
     digest is computed from the payload; a revisit names that of its original.
     An empty folder of archives gives no records.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "length")
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
     splits = files.where("length > 0").select(
         "path", "length", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long"))).alias("start"))
     n = files.agg(F.sum(F.ceil(F.col("length") / split_bytes))).first()[0] or 1
