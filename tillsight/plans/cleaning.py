@@ -60,6 +60,11 @@ def required_filter() -> Column:
     )
 
 
+def keep_rule(cashier: str | None = None) -> Column:
+    """Whether cleaning keeps a raw line of the cashier (of any named one when None)."""
+    return cashier_filter(cashier) & required_filter() & has_label("category")
+
+
 def kept_lines(raw: DataFrame, cashier: str | None = DEFAULT_CASHIER) -> DataFrame:
     """Raw lines that survive cleaning, still as text, with empty text as NULL.
 
@@ -69,7 +74,7 @@ def kept_lines(raw: DataFrame, cashier: str | None = DEFAULT_CASHIER) -> DataFra
     pushed filters, and only surviving rows are normalised. The label test is
     a single regular expression over the category key.
     """
-    return as_raw_lines(raw.where(cashier_filter(cashier) & required_filter() & has_label("category")))
+    return as_raw_lines(raw.where(keep_rule(cashier)))
 
 
 def typed_lines(kept: DataFrame, zone: str | Column = DEFAULT_ZONE, sku: Column | None = None,

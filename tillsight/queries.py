@@ -492,3 +492,69 @@ def shared_root_for(spark: SparkSession) -> str:
     from tillsight.sources import shared_root
 
     return shared_root(spark)
+
+
+# ----------------------------------------------------------- the sales table
+
+def _stored(df: DataFrame, label: str, out: str | None = None) -> DataFrame:
+    """``df`` written as a table that replaces what is at ``out``, read back."""
+    from tillsight.sources.sinks import write_table
+
+    out = out or fresh_dir(df.sparkSession, label)
+    write_table(df, out)
+    return df.sparkSession.read.parquet(out)
+
+
+def sales_mart(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the chain's sales table, every current line linked to store, product and
+    list price, in place of its previous version; returns the stored table."""
+    from tillsight.plans import mart
+
+    current = _stored(upsert_current_lines(spark, data_dir), "current_lines")
+    return _stored(mart.sales_mart(current, read_table(spark, data_dir, "cashier_roster"),
+                                   read_table(spark, data_dir, "catalog_entries")), "sales_mart", out)
+
+
+def price_change_effect(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
+    """Each product's sales before and after every change of its list price."""
+    from tillsight.plans import mart
+
+    return mart.price_change_effect(sales_mart(spark, data_dir), read_table(spark, data_dir, "catalog_entries"), days)
+
+
+# ----------------------------------------------------------- the state of the feed
+
+def sales_restatements(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """How each day's sales changed after the first daily run reported them."""
+    from tillsight.plans import feed_health
+
+    return feed_health.sales_restatements(_pos(spark, data_dir), zone)
+
+
+def till_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which an open till delivered no sales lines."""
+    from tillsight.plans import feed_health
+
+    return feed_health.till_feed_gaps(_pos(spark, data_dir), read_table(spark, data_dir, "cashier_roster"))
+
+
+def till_trading_sessions(spark: SparkSession, data_dir: str, pause: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """When each till was in use, as runs of sales without a long pause."""
+    from tillsight.plans import feed_health
+
+    return feed_health.till_trading_sessions(_pos(spark, data_dir), read_table(spark, data_dir, "cashier_roster"), pause)
+
+
+def export_quality_by_day(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Missing and unreadable values per export day and raw column."""
+    from tillsight.plans import feed_health
+
+    return feed_health.export_quality_by_day(_pos(spark, data_dir), zone)
+
+
+def shareable_sales_lines(spark: SparkSession, data_dir: str, secret: str, out: str | None = None) -> DataFrame:
+    """Write a copy of all raw lines for outside analysts, with a token in place of
+    customer names and phones; returns the written copy."""
+    from tillsight.plans import sharing
+
+    return _stored(sharing.shareable_sales_lines(_pos(spark, data_dir), secret), "shareable_lines", out)
