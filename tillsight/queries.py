@@ -558,3 +558,28 @@ def shareable_sales_lines(spark: SparkSession, data_dir: str, secret: str, out:
     from tillsight.plans import sharing
 
     return _stored(sharing.shareable_sales_lines(_pos(spark, data_dir), secret), "shareable_lines", out)
+
+
+# ----------------------------------------------------------- customers and products, learned
+
+def customer_reach_by_period(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE, out: str | None = None) -> DataFrame:
+    """Distinct customers per day, week and month, from daily summaries stored at ``out``."""
+    from tillsight.plans import reach
+
+    return reach.reach_by_period(_stored(reach.daily_reach(_all(spark, data_dir, zone)), "daily_reach", out))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE, k: int = 10) -> DataFrame:
+    """The ``k`` products to offer each customer, learned from all but the last 28 days."""
+    from tillsight.plans import recommend
+
+    known, _ = recommend.customer_products(_all(spark, data_dir, zone))
+    return recommend.recommend_products(known, k)
+
+
+def unmatched_product_suggestions(spark: SparkSession, data_dir: str, min_similarity: float = 0.5) -> DataFrame:
+    """Catalogue products named most like those that no catalogue code links."""
+    from tillsight.plans import name_match
+
+    return name_match.unmatched_product_suggestions(
+        sales_mart(spark, data_dir), read_table(spark, data_dir, "catalog_entries"), min_similarity)
