@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,8 @@ from tillsight.sources.storage import fresh_dir
 
 BREAK = b"\xff"  # in no UTF-8 text
 BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
-HELD_WORDS = 1 << 20  # words that a task counts at a time
-MARKS = 1 << 26  # places for marked pairs; more pairs share places and only cost time
+HELD_WORDS = 1 << 19  # words that a task counts at a time
+MARKS = 1 << 25  # places for marked pairs; more pairs share places and only cost time
 ONE = 1_000_000  # the score of words that never occur apart
 MILLIONTHS = "decimal(15,0)"  # counts, so that products of two and a million are exact
 
@@ -103,7 +103,7 @@ def _counted(texts: DataFrame, counter: Callable[[HeldWords], Iterator[pa.Table]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = HeldWords()
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for lang, text in zip(*(chain.from_iterable(c.slice(i, 256).to_pylist() for i in range(0, len(c), 256)) for c in batch.columns)):
                 held.add(lang, text)
                 if held.size >= HELD_WORDS:
                     for table in counter(held):
