@@ -13,6 +13,7 @@ from tillsight.streaming.jobs import (
     run_late_alerts,
     run_upsert_current,
 )
+from tillsight.streaming.payments import run_payment_matches
 
 __all__ = [
     "late_line_counts",
@@ -25,6 +26,7 @@ __all__ = [
     "run_incremental_daily",
     "run_ingest",
     "run_late_alerts",
+    "run_payment_matches",
     "run_to_end",
     "run_upsert_current",
 ]
