@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import chain, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -102,8 +102,9 @@ def _counted(texts: DataFrame, counter: Callable[[HeldWords], Iterator[pa.Table]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = HeldWords()
-        for batch in batches:
-            for lang, text in zip(*(chain.from_iterable(c.slice(i, 256).to_pylist() for i in range(0, len(c), 256)) for c in batch.columns)):
+        # A few texts at a time, so that a batch is not held as Python strings.
+        for part in (batch.slice(i, 256) for batch in batches for i in range(0, batch.num_rows, 256)):
+            for lang, text in zip(*(column.to_pylist() for column in part.columns)):
                 held.add(lang, text)
                 if held.size >= HELD_WORDS:
                     for table in counter(held):
