@@ -101,5 +101,5 @@ def refresh_bill_table(spark: SparkSession, batch: DataFrame, lines: str, table:
     """Total anew, from the stored lines at ``lines``, the bills in the blocks
     that a merged batch touched, and replace these blocks of the bill table."""
     touched = mergeable(batch).select(storage_block().alias("block")).distinct()
-    stored = current_table(spark, lines).read().join(touched, "block", "left_semi")
+    stored = current_table(spark, lines).read(touched)
     bill_table(spark, table).replace(bill_totals(stored).withColumn("block", storage_block()))

@@ -35,22 +35,26 @@ class BlockTable:
                 return self.spark.read.schema("block long, run string").parquet(f"{self.path}/index/{n}"), numbers[0] + 1
         return None, numbers[0] + 1 if numbers else 0
 
-    def _runs(self) -> DataFrame:
-        return self.spark.read.schema(f"{self.columns}, run string").parquet(f"{self.path}/rows")
+    def _rows(self, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's folders, and only these are listed and read."""
+        reader = self.spark.read.schema(f"{self.columns}, run string").option("basePath", f"{self.path}/rows")
+        return reader.parquet(*[f"{self.path}/rows/{folder}" for folder in folders])
 
-    def read(self) -> DataFrame:
-        """The current rows with their ``block``; none before the first change."""
+    def read(self, blocks: DataFrame | None = None) -> DataFrame:
+        """The current rows with their ``block``, of all blocks or of those that
+        ``blocks`` names; none before the first change. The driver sees one name per
+        block read."""
         index, _ = self._index()
-        if index is None:
-            return self.spark.createDataFrame([], self.columns)
-        rows = self._runs()
-        return rows.join(index, ["run", "block"], "left_semi").select(*[c for c in rows.columns if c != "run"])
+        if index is not None and blocks is not None:
+            index = index.join(blocks.select("block").distinct(), "block", "left_semi")
+        live = [] if index is None else [f"run={r.run}/block={r.block}" for r in index.collect()]
+        return self._rows(live).drop("run") if live else self.spark.createDataFrame([], self.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Put ``rows`` in place of everything stored in their blocks."""
         run = uuid.uuid4().hex
         rows.hint("rebalance", F.col("block")).write.partitionBy("block").parquet(f"{self.path}/rows/run={run}")
-        new = self._runs().where(F.col("run") == run).select("block", "run").distinct()
+        new = self._rows([f"run={run}"]).select("block", "run").distinct()
         index, number = self._index()
         if index is not None:
             new = index.join(new, "block", "left_anti").unionByName(new)
@@ -58,5 +62,4 @@ class BlockTable:
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the blocks of ``rows`` by ``combine(stored rows of these blocks, rows)``."""
-        stored = self.read().join(rows.select("block").distinct(), "block", "left_semi")
-        self.replace(combine(stored, rows))
+        self.replace(combine(self.read(rows), rows))
