@@ -53,7 +53,7 @@ def test_failing_report_does_not_stop_the_others(spark, scratch, monkeypatch):
         raise ValueError("made-up failure for the test")
 
     monkeypatch.setattr(daily.reports, "brand_price_range", broken)
-    with pytest.raises(ReportFailure, match="brand price range"):
+    with pytest.raises(ReportFailure, match="Brand_PriceRange"):
         run_daily_reports(spark, edge_raw(spark), scratch, CASHIER, ZONE, RUN_AT)
     meta = spark.read.parquet(f"{scratch}/RunMetadata")
     assert meta.where(F.col("tab") == "Brand_PriceRange").count() == 0

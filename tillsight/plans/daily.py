@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,127 +29,71 @@ MANIFEST = "RunMetadata"
 # How many report outputs are computed and written at the same time.
 CONCURRENT_WRITES = 4
 
-# Output names in the order the job produces them.
-OUTPUT_ORDER = [
-    "Product_PriceRange",
-    "Category_PriceRange",
-    "Brand_PriceRange",
-    "Cat_DayNight_PriceRange",
-    "Brand_DayNight_PriceRange",
-    "Top5_Skincare_Value",
-    "Top5_Skincare_Volume",
-    "Top5_Cosmetics_Value",
-    "Top5_Cosmetics_Volume",
-    "Time_Analysis_Summary",
-    "Time_Analysis_Bill_Level",
-    "Cosmetics_PriceBands",
-]
+class ReportFailure(RuntimeError):
+    """Raised after a daily run in which some reports or writes failed."""
 
-# Outputs whose size is bounded by categories, bands, segments or k, which
-# are small enough to export as one sorted file. The others grow with the
-# catalogue or with every sale and are written by many tasks.
-SMALL_OUTPUTS = {
-    "Category_PriceRange",
-    "Cat_DayNight_PriceRange",
-    "Top5_Skincare_Value",
-    "Top5_Skincare_Volume",
-    "Top5_Cosmetics_Value",
-    "Top5_Cosmetics_Volume",
-    "Time_Analysis_Summary",
-    "Cosmetics_PriceBands",
-    "RunMetadata",
-}
-
-# Row order used when an output is exported for people to read; bands sort
-# by their lower edge (``_lo``), not as text.
-EXPORT_ORDER = {
-    "Product_PriceRange": ["category", "brand", "name"],
-    "Category_PriceRange": ["category", "_lo"],
-    "Brand_PriceRange": ["category", "brand", "_lo"],
-    "Cat_DayNight_PriceRange": ["category", "_lo"],
-    "Brand_DayNight_PriceRange": ["category", "brand", "_lo"],
-    "Cosmetics_PriceBands": ["category", "_lo"],
-    "Time_Analysis_Summary": ["time_segment"],
-    "Top5_Skincare_Value": ["-total_value", "customer_display"],
-    "Top5_Cosmetics_Value": ["-total_value", "customer_display"],
-    "Top5_Skincare_Volume": ["-total_units", "customer_display"],
-    "Top5_Cosmetics_Volume": ["-total_units", "customer_display"],
-}
 
+def _top(category: str, measure: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda sales: reports.top_customers(reports.customer_keys(sales.where(F.col("category") == category)), measure)
 
-class ReportFailure(RuntimeError):
-    """Raised after a daily run in which some reports or writes failed."""
 
+CUSTOMER = ("customerName", "customerMobile")
 
-def _focus_lines(sales: DataFrame) -> DataFrame:
-    return sales.where(F.col("category").isin(*FOCUS_CATEGORIES))
+
+class Output(NamedTuple):
+    """One named result of the daily job.
+
+    ``order`` is its row order in exports for people to read, ``-`` for descending and
+    ``_lo`` for the lower edge of its price band. ``needs`` names raw columns and
+    ``focus`` says that a focus category must have lines; without them the output is
+    empty. ``small`` ones are bounded by categories, bands, segments or k, and are
+    exported as one file.
+    """
+
+    name: str
+    build: Callable[[DataFrame], DataFrame]
+    order: tuple[str, ...] = ()
+    needs: tuple[str, ...] = ()
+    focus: bool = False
+    small: bool = False
+    band: str = "price_range"
+
+
+# In the order of the manifest.
+OUTPUTS = [
+    Output("Product_PriceRange", lambda s: reports.product_price_range(s), ("category", "brand", "name")),
+    Output("Category_PriceRange", lambda s: reports.category_price_range(s), ("category", "_lo"), small=True),
+    Output("Brand_PriceRange", lambda s: reports.brand_price_range(s), ("category", "brand", "_lo")),
+    Output("Cat_DayNight_PriceRange", lambda s: reports.category_day_night(s), ("category", "_lo"), small=True),
+    Output("Brand_DayNight_PriceRange", lambda s: reports.brand_day_night(s), ("category", "brand", "_lo")),
+    *[Output(f"Top5_{category}_{kind}", _top(category, measure), (f"-{measure}", "customer_display"), CUSTOMER, focus=True, small=True)
+      for category in FOCUS_CATEGORIES for kind, measure in (("Value", "total_value"), ("Volume", "total_units"))],
+    Output("Time_Analysis_Summary", lambda s: reports.time_segment_summary(s), ("time_segment",), ("number",), small=True),
+    Output("Time_Analysis_Bill_Level", lambda s: reports.bill_level(s), needs=("number",)),
+    Output("Cosmetics_PriceBands", lambda s: reports.focus_price_bands(s), ("category", "_lo"), focus=True, small=True,
+           band="price_band_100"),
+]
+OUTPUT_ORDER = [o.name for o in OUTPUTS]
+BY_NAME = {o.name: o for o in OUTPUTS}
 
 
-def report_builders(sales: DataFrame) -> list[tuple[str, list[str], Callable[[], dict[str, DataFrame]]]]:
-    """The seven analyses as (name, required columns, builder) in run order."""
-
-    def top5() -> dict[str, DataFrame]:
-        keys = reports.customer_keys(sales).cache()
-        value = reports.top_customers(keys, "total_value")
-        volume = reports.top_customers(keys, "total_units")
-        out = {}
-        for cat in FOCUS_CATEGORIES:
-            out[f"Top5_{cat}_Value"] = value.where(F.col("category") == cat)
-            out[f"Top5_{cat}_Volume"] = volume.where(F.col("category") == cat)
-        return out
-
-    def timing() -> dict[str, DataFrame]:
-        bill_df = reports.bill_level(sales)
-        return {
-            "Time_Analysis_Summary": reports.segment_summary(bill_df),
-            "Time_Analysis_Bill_Level": bill_df,
-        }
-
-    return [
-        ("product price range", [], lambda: {"Product_PriceRange": reports.product_price_range(sales)}),
-        ("category price range", [], lambda: {"Category_PriceRange": reports.category_price_range(sales)}),
-        ("brand price range", [], lambda: {"Brand_PriceRange": reports.brand_price_range(sales)}),
-        ("day and night split", [], lambda: {
-            "Cat_DayNight_PriceRange": reports.category_day_night(sales),
-            "Brand_DayNight_PriceRange": reports.brand_day_night(sales),
-        }),
-        ("top customers", ["customerName", "customerMobile"], top5),
-        ("time segments", ["number"], timing),
-        ("focus price bands", [], lambda: {"Cosmetics_PriceBands": reports.focus_price_bands(sales)}),
-    ]
-
-
-# Outputs of each analysis, used to empty them when the analysis is skipped.
-ANALYSIS_OUTPUTS = {
-    "top customers": ["Top5_Skincare_Value", "Top5_Skincare_Volume", "Top5_Cosmetics_Value", "Top5_Cosmetics_Volume"],
-    "time segments": ["Time_Analysis_Summary", "Time_Analysis_Bill_Level"],
-    "focus price bands": ["Cosmetics_PriceBands"],
-}
+def _focus_lines(sales: DataFrame) -> DataFrame:
+    return sales.where(F.col("category").isin(*FOCUS_CATEGORIES))
 
 
 def compute_outputs(sales: DataFrame, raw_columns: list[str], focus_present: bool) -> tuple[
         dict[str, DataFrame], list[str], dict[str, str]]:
-    """Build every output lazily.
-
-    Returns the computed outputs in production order, the names of outputs
-    whose analysis was skipped (missing columns, or no focus-category lines),
-    and the analyses that failed with their error text.
-    """
-    outputs: dict[str, DataFrame] = {}
-    skipped: list[str] = []
+    """The lazy outputs by name, the names of those without the lines or columns they
+    need, and the error text of those that could not be built."""
+    usable = {o.name for o in OUTPUTS if set(o.needs) <= set(raw_columns) and (focus_present or not o.focus)}
+    built: dict[str, DataFrame] = {}
     failed: dict[str, str] = {}
-    for name, needs, build in report_builders(sales):
-        missing = [c for c in needs if c not in raw_columns]
-        focus_only = name in ("top customers", "focus price bands")
-        if missing or (focus_only and focus_present is False):
-            skipped.extend(ANALYSIS_OUTPUTS.get(name, []))
-            continue
+    for name in filter(usable.__contains__, OUTPUT_ORDER):
         try:
-            outputs.update(build())
-        except Exception as exc:  # one analysis failing must not stop the rest
+            built[name] = BY_NAME[name].build(sales)
+        except Exception as exc:  # the others are still written
             failed[name] = f"{type(exc).__name__}: {exc}"
-    ordered = {k: outputs[k] for k in OUTPUT_ORDER if k in outputs}
-    return ordered, skipped, failed
+    return built, [name for name in OUTPUT_ORDER if name not in usable], failed
 
 
 def format_run_at(run_at: dt.datetime) -> str:
@@ -195,15 +140,14 @@ def export_view(name: str, df: DataFrame, single_file: bool = False) -> DataFram
     are sorted across the cluster by a range-partitioned sort. The bill-level
     output stays unsorted.
     """
-    order = EXPORT_ORDER.get(name)
-    if not order:
+    output = BY_NAME.get(name)
+    if output is None or not output.order:
         return df.coalesce(1) if single_file else df
-    band = {"Cosmetics_PriceBands": "price_band_100"}.get(name, "price_range")
-    keys = [F.desc(k[1:]) if k.startswith("-") else F.asc(k) for k in order]
-    if "_lo" in order:
-        df = df.withColumn("_lo", F.regexp_extract(band, r"^\[(-?[0-9]+),", 1).cast("bigint"))
+    keys = [F.desc(k[1:]) if k.startswith("-") else F.asc(k) for k in output.order]
+    if "_lo" in output.order:
+        df = df.withColumn("_lo", F.regexp_extract(output.band, r"^\[(-?[0-9]+),", 1).cast("bigint"))
     out = df.coalesce(1).sortWithinPartitions(*keys) if single_file else df.orderBy(*keys)
-    return out.drop("_lo") if "_lo" in order else out
+    return out.drop("_lo") if "_lo" in output.order else out
 
 
 def run_daily_reports(spark: SparkSession, raw: DataFrame, out_root: str,
@@ -227,7 +171,7 @@ def run_daily_reports(spark: SparkSession, raw: DataFrame, out_root: str,
     def write(name: str, df: DataFrame) -> None:
         path = f"{root}/{name}"
         if fmt == "csv":
-            write_text_report(export_view(name, df, name in SMALL_OUTPUTS), path)
+            write_text_report(export_view(name, df, name == MANIFEST or BY_NAME[name].small), path)
         else:
             write_table(df, path)
 
@@ -258,7 +202,7 @@ def run_daily_reports(spark: SparkSession, raw: DataFrame, out_root: str,
             # A skipped report replaces its old output with an empty table so
             # that stale numbers do not look current.
             try:
-                write(name, _empty_like(spark, name, sales))
+                write(name, spark.createDataFrame([], BY_NAME[name].build(sales).schema))
             except Exception as exc:
                 write_failed[name] = f"{type(exc).__name__}: {exc}"
         stamp = format_run_at(run_at)
@@ -286,21 +230,3 @@ def _computed_rows(df: DataFrame) -> int | None:
         return seen.get["rows"]
     except Exception:  # the output is left out of the manifest
         return None
-
-
-def _empty_like(spark: SparkSession, name: str, sales: DataFrame) -> DataFrame:
-    """An empty table with the schema the named output would have."""
-    proto = {
-        "Time_Analysis_Summary": lambda: reports.time_segment_summary(sales),
-        "Time_Analysis_Bill_Level": lambda: reports.bill_level(sales),
-        "Cosmetics_PriceBands": lambda: reports.focus_price_bands(sales),
-    }
-    if name.startswith("Top5_"):
-        measure = "total_value" if name.endswith("_Value") else "total_units"
-        schema = T.StructType([
-            T.StructField("category", T.StringType()),
-            T.StructField("customer_display", T.StringType()),
-            T.StructField(measure, T.DecimalType(28, 4)),
-        ])
-        return spark.createDataFrame([], schema)
-    return spark.createDataFrame([], proto[name]().schema)
