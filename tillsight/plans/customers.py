@@ -38,7 +38,7 @@ def customer_rfm(sales: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def _customer_days(sales: DataFrame) -> DataFrame:
+def customer_days(sales: DataFrame) -> DataFrame:
     # One row per (customer, local day): at most one row per day per
     # customer, however many lines a busy customer key has.
     c = with_customer(sales).where(F.col("date").isNotNull())
@@ -47,7 +47,7 @@ def _customer_days(sales: DataFrame) -> DataFrame:
 
 def customer_cohort_retention(sales: DataFrame) -> DataFrame:
     """Customers per first-purchase month still buying n months later."""
-    months = _customer_days(sales).select(
+    months = customer_days(sales).select(
         "customer", F.trunc("sale_date", "month").alias("month")
     ).distinct()
     first = F.min("month").over(Window.partitionBy("customer"))
@@ -65,7 +65,7 @@ def customer_cohort_retention(sales: DataFrame) -> DataFrame:
 def new_vs_returning_customers(sales: DataFrame) -> DataFrame:
     """Per local day: buying customers, how many buy for the first time and
     how many have bought before."""
-    days = _customer_days(sales)
+    days = customer_days(sales)
     first = F.min("sale_date").over(Window.partitionBy("customer"))
     d = days.withColumn("_first", first)
     return d.groupBy("sale_date").agg(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions import category_key, category_label
+from tillsight.plans.cleaning import category_map
 from tillsight.plans.customers import DEFAULT_AS_OF, customer_rfm
 
 OTHER_LABEL = "Other"
@@ -69,6 +70,15 @@ def category_text_classifier(labels: DataFrame, raw: DataFrame, holdout_every: i
     return scored.select("text_id", "raw_text", "predicted_label")
 
 
+def category_text_review(labels: DataFrame, raw: DataFrame) -> DataFrame:
+    """Every till category text that the rules leave unmatched, with its line count
+    and the category that the classifier suggests."""
+    suggested = category_text_classifier(labels, raw).where("text_id IS NULL").select(
+        F.col("raw_text").alias("raw_category"), F.col("predicted_label").alias("suggested_label"))
+    unmatched = category_map(raw).where("label IS NULL")
+    return unmatched.join(suggested, "raw_category").select("raw_category", "lines", "suggested_label")
+
+
 def daily_sales_forecast(daily: DataFrame, horizon: int = 14, level_days: int = 28,
                          season_weeks: int = 8) -> DataFrame:
     """Forecast each category's sales for the last ``horizon`` days from the
@@ -136,6 +146,7 @@ def customer_segments_kmeans(sales: DataFrame, k: int = 4, seed: int = 7,
 __all__ = [
     "OTHER_LABEL",
     "category_text_classifier",
+    "category_text_review",
     "customer_segments_kmeans",
     "daily_sales_forecast",
 ]

@@ -56,6 +56,25 @@ def tender_mix_by_day(payments: DataFrame, zone: str = DEFAULT_ZONE) -> DataFram
     )
 
 
+def tender_mix_by_store(payments: DataFrame, raw: DataFrame, roster: DataFrame) -> DataFrame:
+    """Payments, amount and share of each tender per store and local week.
+
+    A payment belongs to the till that wrote its bill. Bills are reduced to one till
+    each before they meet the payments, so a bill's lines never multiply them.
+    """
+    tills = roster.select(F.col("cashier_id").alias("billed_by"), "store_code", "time_zone")
+    found = raw.where("number != ''").select("number", "billed_by").join(tills, "billed_by")
+    by_bill = found.groupBy("number").agg(F.min(F.struct("billed_by", "store_code", "time_zone")).alias("till"))
+    once = payments.dropDuplicates(["number", "tender", "amount", "paid_at", "reference"]).join(by_bill, "number", "left")
+    local = instant_to_local("paid_at", F.coalesce("till.time_zone", F.lit(DEFAULT_ZONE)))
+    sums = once.groupBy(
+        F.col("till.store_code").alias("store_code"), F.to_date(F.trunc(F.to_date(local), "week")).alias("week_start"),
+        tender_name(F.col("tender")).alias("tender"),
+    ).agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(PAID).alias("amount"))
+    total = F.sum("amount").over(Window.partitionBy("store_code", "week_start")).cast("double")
+    return sums.withColumn("share", F.col("amount").cast("double") / F.nullif(total, F.lit(0.0)))
+
+
 def basket_size_distribution(current: DataFrame) -> DataFrame:
     """How many bills have each number of current lines, their share of all
     bills and their mean value."""

@@ -374,6 +374,14 @@ def tender_mix_by_day(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZO
     return payments.tender_mix_by_day(read_table(spark, data_dir, "bill_payments"), zone)
 
 
+def tender_mix_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment methods per store and week."""
+    from tillsight.plans import payments
+
+    return payments.tender_mix_by_store(read_table(spark, data_dir, "bill_payments"), _pos(spark, data_dir),
+                                        read_table(spark, data_dir, "cashier_roster"))
+
+
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillsight.plans import payments
     from tillsight.plans.current import current_lines
@@ -474,6 +482,13 @@ def category_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                                              raw_lines(spark, data_dir))
 
 
+def category_text_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category texts that no rule matches, with a suggestion for staff to confirm."""
+    from tillsight.plans import learning
+
+    return learning.category_text_review(read_table(spark, data_dir, "category_labels"), raw_lines(spark, data_dir))
+
+
 def daily_sales_forecast(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     from tillsight.plans import chain, learning
 
@@ -583,3 +598,49 @@ def unmatched_product_suggestions(spark: SparkSession, data_dir: str, min_simila
 
     return name_match.unmatched_product_suggestions(
         sales_mart(spark, data_dir), read_table(spark, data_dir, "catalog_entries"), min_similarity)
+
+
+def customer_return_forecast(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Each known customer's chance of buying again within four weeks."""
+    from tillsight.plans import demand
+
+    return demand.customer_return_forecast(_all(spark, data_dir, zone))
+
+
+# ----------------------------------------------------------- demand and customer records
+
+def likely_stockouts(spark: SparkSession, data_dir: str, min_missed: float = 5) -> DataFrame:
+    """Products that a store sold regularly and then, for a while, not at all."""
+    from tillsight.plans import demand
+
+    return demand.likely_stockouts(sales_mart(spark, data_dir), min_missed)
+
+
+def sales_change_drivers(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Each month's change in category sales by volume, price and range."""
+    from tillsight.plans import demand
+
+    return demand.sales_change_drivers(_all(spark, data_dir, zone))
+
+
+def customer_master(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE, out: str | None = None) -> DataFrame:
+    """Write one record per customer in place of the previous table; returns the stored table."""
+    from tillsight.plans import customer_records
+
+    sales = cleaning.clean_sales_all_cashiers(upsert_current_lines(spark, data_dir), zone, table_wide_sku=False)
+    clusters = _stored(customer_identity_clusters(spark, data_dir), "customer_clusters")
+    return _stored(customer_records.customer_master(clusters, raw_lines(spark, data_dir), sales), "customer_master", out)
+
+
+def expire_customer_details(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 10, 1), days: int = 90,
+                            out: str | None = None) -> DataFrame:
+    """Write all lines without the names and phones of customers who stayed away for
+    more than ``days`` days; returns the written lines.
+
+    ``out`` may be the stored lines themselves. They are replaced only once a complete
+    new copy exists, which holds no removed detail either.
+    """
+    from tillsight.plans import customer_records
+
+    kept = _stored(customer_records.expire_customer_details(_pos(spark, data_dir), as_of, days), "current_details")
+    return _stored(kept, "current_details", out) if out else kept
