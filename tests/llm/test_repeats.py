@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from tillsight.llm.passage_dedup import drop_repeated_passages
+from tillsight.llm.repeats import counted_repeats, rows_among
 from tillsight.llm.substring_dedup import drop_repeated_strings
 
 
@@ -56,3 +57,12 @@ def test_strings(spark, length):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert drop_repeated_passages(docs).count() == drop_repeated_strings(docs).count() == 0
+
+
+def test_rows_of_frequent_and_rare_keys(spark):
+    """Half of the counted rows share one key; pairs share the others."""
+    rows = spark.range(8000).selectExpr("CASE WHEN id < 3000 THEN -1 WHEN id < 6000 THEN id DIV 2 ELSE id END AS k", "id")
+    counts = counted_repeats(rows, "k")
+    assert counts.count() == 1501
+    assert sorted(r.id for r in rows_among(rows, counts, "k").collect()) == list(range(6000))
+    assert rows_among(rows.where("id >= 6000"), counts.limit(0), "k").count() == 0

@@ -70,6 +70,23 @@ def join_gathered(docs: DataFrame, rows: DataFrame, how: str, name: str) -> Data
     return docs.join(rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(*rest))).alias(name)), "key", how)
 
 
+def counted_repeats(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each value of ``keys`` that several rows share, and their number ``n``."""
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+
+
+def rows_among(rows: DataFrame, counts: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose ``keys`` are in ``counts``, a stored table of keys and ``n``.
+
+    Keys that a thousandth of the counted rows share, so at most a thousand keys, are
+    broadcast, and their rows stay where they are. Only the others are shuffled.
+    """
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    hot = F.broadcast(counts.where(F.col("n") * 1000 >= total).select(*keys))
+    others = rows.join(hot, list(keys), "left_anti").join(counts.select(*keys), list(keys), "left_semi")
+    return rows.join(hot, list(keys), "left_semi").unionByName(others)
+
+
 def repeated_spans(docs: DataFrame, length: int, anchors: Callable[[str], Anchors],
                    windows: Callable[[str, list[tuple[int, int]]], Iterator[np.ndarray]]) -> DataFrame:
     """Maximal runs of units (bytes or words) covered by repeated windows of
@@ -91,37 +108,39 @@ def repeated_spans(docs: DataFrame, length: int, anchors: Callable[[str], Anchor
 
     work = WorkTables(docs.sparkSession)
     every = work.write(docs.mapInPandas(find, "key long, first int, last int, core long, whole long"), "anchors")
-    cores = every.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
-    shared = work.write(every.join(cores, "core", "left_semi"), "shared-anchors")
-    work.drop("anchors")
+    cores = work.write(counted_repeats(every, "core"), "cores")
+    shared = work.write(rows_among(every, cores, "core"), "shared-anchors")
+    work.drop("anchors", "cores")
 
     # All that an anchor's windows span, once each. What occurs again is repeated whole.
     contexts = work.write(shared.groupBy("core", "whole").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last")).alias("one")), "contexts")
-    whole = shared.join(contexts.where("n > 1").select("core", "whole"), ["core", "whole"], "left_semi").select("key", "first", "last")
+    whole = rows_among(shared, contexts.where("n > 1"), "core", "whole").select("key", "first", "last")
 
-    # Where one core has several contexts, compare their windows one by one.
-    mixed = contexts.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
-    ranges = contexts.join(mixed, "core", "left_semi").select("one.key", "one.first", "one.last")
+    # Where one core has several contexts, compare their windows one by one. Equal
+    # windows have equal cores, so core and hash together tell windows apart.
+    mixed = work.write(counted_repeats(contexts, "core"), "mixed-cores")
+    ranges = rows_among(contexts, mixed, "core").select("one.key", "one.first", "one.last", "core")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for k, text, asked in zip(batch["key"], batch["text"], batch["ranges"]):
+                cores = np.array([r["core"] for r in asked], np.int64)
                 asked = [(r["first"], r["last"]) for r in asked]
                 hashes = list(windows(text, asked))
                 yield pd.DataFrame({
                     "key": np.int64(k), "first": np.concatenate([np.arange(a, b + 1, dtype=np.int32) for a, b in asked]),
-                    "hash": np.concatenate(hashes).view(np.int64)})
+                    "core": np.repeat(cores, [len(h) for h in hashes]), "hash": np.concatenate(hashes).view(np.int64)})
 
     asked = join_gathered(docs, ranges, "inner", "ranges")
-    single = work.write(asked.mapInPandas(compare, "key long, first int, hash long"), "windows")
-    again = single.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    edges = single.join(again, "hash", "left_semi").select("key", "first", F.col("first").alias("last"))
+    single = work.write(asked.mapInPandas(compare, "key long, first int, core long, hash long"), "windows")
+    again = work.write(counted_repeats(single, "core", "hash"), "repeated-windows")
+    edges = rows_among(single, again, "core", "hash").select("key", "first", F.col("first").alias("last"))
     by_first = Window.partitionBy("key").orderBy("first", "last")
     reached = F.max("last").over(by_first.rowsBetween(Window.unboundedPreceding, -1)) + length
     runs = whole.unionByName(edges).withColumn("new", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
     runs = runs.withColumn("run", F.sum("new").over(by_first.rowsBetween(Window.unboundedPreceding, 0)))
     spans = stored(runs.groupBy("key", "run").agg(
         F.min("first").alias("first"), (F.max("last") + length).alias("end")).drop("run"), "spans")
-    work.drop("shared-anchors", "contexts", "windows")
+    work.drop("shared-anchors", "contexts", "mixed-cores", "windows", "repeated-windows")
     return spans
