@@ -76,6 +76,14 @@ def test_suggestions_are_the_most_similar_of_all(spark, sf0001, least):
             assert r.similarity == pytest.approx(len(own & known[r.product_id]) / len(own | known[r.product_id]))
 
 
+def test_small_tables_of_names_are_compared_in_all_tasks(spark):
+    asked = spark.createDataFrame([("abcdefgh",), ("xyz",), ("ab",)], "text string")
+    known = spark.createDataFrame([("abcdefgx",), ("abcdxxxx",), ("ab",)], "text string")
+    found = name_match.most_similar(asked, known, 0.5)
+    assert {(r.text, r.found, round(r.similarity, 3)) for r in found.collect()} == {("abcdefgh", "abcdefgx", 0.714), ("ab", "ab", 1.0)}
+    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") >= 2
+
+
 def test_reach_within_its_error(spark, sf001):
     sales = clean_sales_all_cashiers(spark.read.parquet(f"{sf001}/pos_lines.parquet"), table_wide_sku=False)
     found = {(r.period, r.period_start): r.customers for r in queries.customer_reach_by_period(spark, sf001).collect()}

@@ -25,8 +25,8 @@ def most_similar(asked: DataFrame, known: DataFrame, least: float) -> DataFrame:
     share of common trigrams, at least ``least``: ``text``, ``found``, ``similarity``.
 
     Two texts that alike share a trigram among the rarest few of each, so only texts
-    that meet there are compared. How many that takes follows from ``least`` and the
-    text's length, which makes the search exact.
+    that meet there, with enough trigrams left to be alike, are compared. How many that
+    takes follows from ``least`` and the texts' lengths, which makes the search exact.
     """
     def grams(texts: DataFrame) -> DataFrame:
         return texts.select("text", F.explode(trigrams(F.col("text"))).alias("gram"))
@@ -42,10 +42,17 @@ def most_similar(asked: DataFrame, known: DataFrame, least: float) -> DataFrame:
         size = F.size("grams")
         # A little is taken off so that rounding never shortens the head.
         shared = F.ceil(size * F.lit(least) - F.lit(1e-9)).cast("int")
-        return texts.select(F.col("text").alias(name), F.explode(F.slice("grams", 1, size - F.greatest(shared, F.lit(1)) + 1)).alias("gram"))
+        head = F.slice("grams", 1, size - F.greatest(shared, F.lit(1)) + 1)
+        found = texts.select(F.col("text").alias(name), size.alias(f"{name}_size"), F.posexplode(head).alias(f"{name}_at", "gram"))
+        # Texts meet many others, so that even small tables are worth dealing to all tasks.
+        return found.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "gram")
 
     left, right = rarest_first(asked), rarest_first(known)
-    pairs = heads(left, "text").join(heads(right, "found"), "gram").select("text", "found").distinct()
+    met = heads(left, "text").join(heads(right, "found"), "gram")
+    # From the first trigram that both have, enough must be left of each text.
+    rest = F.least(F.col("text_size") - F.col("text_at"), F.col("found_size") - F.col("found_at"))
+    needed = (F.col("text_size") + F.col("found_size")) * F.lit(least / (1 + least)) - F.lit(1e-9)
+    pairs = met.where(rest >= needed).select("text", "found").distinct()
     both = pairs.join(left, "text").join(right.select(F.col("text").alias("found"), F.col("grams").alias("others")), "found")
     common = F.size(F.array_intersect("grams", "others"))
     alike = both.select("text", "found", (common / (F.size("grams") + F.size("others") - common)).alias("similarity"))
