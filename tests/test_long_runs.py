@@ -55,6 +55,13 @@ def test_pairs_of_large_equal_bills(spark):
     assert {r["bills"] for r in got.collect()} == {5} and got.count() == 80 * 79 // 2
 
 
+def test_pairs_are_counted_by_short_numbers_in_all_tasks(spark):
+    rows = [(f"b{b}", brand, name) for b in range(5) for brand, name in (("é", "a"), ("b", "z"), ("b", "y"))]
+    got = product_pair_counts(spark.createDataFrame(rows, "number string, brand string, name string"))
+    assert sorted(tuple(r) for r in got.collect()) == [("b", "y", "b", "z", 5), ("b", "y", "é", "a", 5), ("b", "z", "é", "a", 5)]
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_csv_cells_keep_line_breaks(spark, scratch):
     _lines(spark, [{"number": "1", "category": "gift\nbag"}, {"number": "2", "category": 'a "b", c'}]).write.option(
         "header", True).option("escape", '"').csv(f"{scratch}/csv")

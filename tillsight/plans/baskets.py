@@ -13,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.sources.storage import shared_root
+
 # Separates brand and name inside an item text.
 ITEM_SEPARATOR = " / "
 
@@ -71,13 +73,20 @@ def product_pair_counts(sales: DataFrame, min_bills: int = 5) -> DataFrame:
     at least ``min_bills`` bills, with the number of such bills.
 
     Products on fewer bills are left out first. The rest is joined to itself on
-    the bill, so the work grows with the pairs on bills, not with larger sets."""
+    the bill, so the work grows with the pairs on bills, not with larger sets.
+    Products are numbered in their own order, and pairs are counted by number."""
+    shared_root(sales.sparkSession)
     product = F.struct("brand", "name")
     lines = sales.where(F.col("number").isNotNull()).select("number", product.alias("product")).distinct()
     common = lines.groupBy("product").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_bills).select("product")
-    lines = lines.join(common, "product", "left_semi")
-    a, b = lines.withColumnRenamed("product", "a"), lines.withColumnRenamed("product", "b")
+    # Stored, as numbers given anew could differ.
+    common = common.repartitionByRange("product").sortWithinPartitions("product").withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    # Short rows make many pairs, so they stay dealt to all tasks.
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = lines.join(common, "product").select("number", "id").repartition(tasks, "number")
+    a, b = lines.withColumnRenamed("id", "a"), lines.withColumnRenamed("id", "b")
     pairs = a.join(b, "number").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("bills"))
-    return pairs.where(F.col("bills") >= min_bills).select(
-        F.col("a.brand").alias("brand_a"), F.col("a.name").alias("name_a"),
-        F.col("b.brand").alias("brand_b"), F.col("b.name").alias("name_b"), "bills")
+    first, second = (common.select(F.col("id").alias(x), F.col("product").alias(f"product_{x}")) for x in "ab")
+    return pairs.where(F.col("bills") >= min_bills).join(first, "a").join(second, "b").select(
+        F.col("product_a.brand").alias("brand_a"), F.col("product_a.name").alias("name_a"),
+        F.col("product_b.brand").alias("brand_b"), F.col("product_b.name").alias("name_b"), "bills")
