@@ -205,13 +205,16 @@ def run_incremental_daily(spark: SparkSession, landing: str, out: str, checkpoin
         cleaned = clean_sales(batch, None, zone, table_wide_sku=False).where(F.col("date").isNotNull())
         cleaned = cleaned.withColumn("sale_day", F.to_date("date")).withColumn("_batch", F.lit(batch_id))
         (
-            cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # Each day is put together first, else every task would write a file for every day.
+            cleaned.hint("rebalance", F.col("sale_day"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("sale_day", "_batch").parquet(lines_root)
         )
-        touched = [r.sale_day for r in cleaned.select("sale_day").distinct().collect()]
+        lines = spark.read.schema(cleaned.schema).parquet(lines_root)
+        touched = [r.sale_day for r in lines.where(F.col("_batch") == batch_id).select("sale_day").distinct().collect()]
         if not touched:
             return
-        stored = spark.read.parquet(lines_root).where(F.col("sale_day").isin(touched))
+        stored = lines.where(F.col("sale_day").isin(touched))
         daily = daily_category_sales(stored.drop("sale_day", "_batch")).withColumn("sale_day", F.col("sale_date"))
         (
             daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
