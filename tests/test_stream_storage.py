@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillsight import streaming
 from tillsight.settings import RAW_COLUMNS
@@ -40,3 +41,11 @@ def test_daily_job_stores_one_file_for_a_day(spark, landing, scratch, many_tasks
     daily = streaming.run_incremental_daily(spark, landing, f"{scratch}/out", f"{scratch}/ck")
     assert [r.lines for r in daily.collect()] == [120 // DAYS] * DAYS
     assert len(list(Path(scratch).glob("out/lines/sale_day=*/_batch=0/*.parquet"))) == DAYS
+
+
+def test_hourly_sales_keep_few_state_partitions_and_months(spark, landing, scratch, many_tasks):
+    hourly = streaming.run_hourly_category_sales(spark, landing, f"{scratch}/out", f"{scratch}/ck")
+    assert hourly.agg(F.sum("lines")).first()[0] == 120
+    assert len(list(Path(scratch).glob("ck/state/0/[0-9]*"))) == 16
+    assert len(list(Path(scratch).glob("out/rows/run=*/block=*"))) == 1
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "40"

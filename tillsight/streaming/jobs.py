@@ -20,7 +20,7 @@ from tillsight.plans.current import bill_table, merge_batch_into_table, read_cur
 from tillsight.settings import DEFAULT_CASHIER, DEFAULT_ZONE, RAW_COLUMNS
 from tillsight.sources.blocks import BlockTable
 from tillsight.sources.raw import select_raw
-from tillsight.streaming.feed import read_feed, run_to_end
+from tillsight.streaming.feed import few_state_partitions, read_feed, run_to_end
 
 
 def _append(df: DataFrame, out: str, checkpoint: str):
@@ -134,23 +134,25 @@ def run_hourly_category_sales(spark: SparkSession, landing: str, out: str, check
     The running sums live in Spark's checkpointed state store, keyed by
     (hour, category), so state grows with hours x categories, never with
     lines. Each micro-batch emits only the rows it changed, which replace
-    theirs in the stored table, day by day.
+    theirs in the stored table, month by month.
     """
     table = BlockTable(spark, out, HOURLY_COLUMNS)
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.withColumn("block", F.unix_date(F.to_date("hour_start")).cast("long")).persist()
+        month = F.year("hour_start") * 12 + F.month("hour_start")
+        rows = batch.withColumn("block", month.cast("long")).persist()
         table.merge(rows, lambda stored, new: stored.join(new, ["hour_start", "category"], "left_anti").unionByName(new))
         rows.unpersist()
 
-    q = (
-        hourly_updates(spark, landing, zone, files_per_batch=files_per_batch)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(process)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with few_state_partitions(spark):
+        q = (
+            hourly_updates(spark, landing, zone, files_per_batch=files_per_batch)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(process)
+            .trigger(availableNow=True)
+            .start()
+        )
     run_to_end(q)
     return hourly_table(spark, out)
 
