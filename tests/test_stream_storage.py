@@ -49,3 +49,11 @@ def test_hourly_sales_keep_few_state_partitions_and_months(spark, landing, scrat
     assert len(list(Path(scratch).glob("ck/state/0/[0-9]*"))) == 16
     assert len(list(Path(scratch).glob("out/rows/run=*/block=*"))) == 1
     assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+
+
+def test_payment_matches_keep_few_state_partitions(spark, landing, scratch, many_tasks):
+    paid = spark.read.parquet(landing).selectExpr("1L AS payment_id", "number", "'UPI' AS tender", "cast(10 AS decimal(14,2)) AS amount", "exported_at AS paid_at")
+    paid.write.parquet(f"{scratch}/paid")
+    matches = streaming.run_payment_matches(spark, landing, f"{scratch}/paid", f"{scratch}/out", f"{scratch}/ck")
+    assert matches.where("matched").count() == 120
+    assert len(list(Path(scratch).glob("ck/state/0/[0-9]*"))) == 16

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.streaming.feed import read_feed, run_to_end
+from tillsight.streaming.feed import few_state_partitions, read_feed, run_to_end
 
 PAYMENT_SCHEMA = "payment_id long, number string, tender string, amount decimal(14,2), paid_at timestamp"
 
@@ -44,6 +44,8 @@ def run_payment_matches(spark: SparkSession, lines: str, payments: str, out: str
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     found = match_payments(reader.parquet(payments), read_feed(spark, lines, files_per_batch), wait, late)
-    run_to_end(found.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-               .outputMode("append").trigger(availableNow=True).start())
+    with few_state_partitions(spark):
+        query = (found.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+                 .outputMode("append").trigger(availableNow=True).start())
+    run_to_end(query)
     return spark.read.parquet(out).distinct()
