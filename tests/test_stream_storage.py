@@ -43,6 +43,12 @@ def test_daily_job_stores_one_file_for_a_day(spark, landing, scratch, many_tasks
     assert len(list(Path(scratch).glob("out/lines/sale_day=*/_batch=0/*.parquet"))) == DAYS
 
 
+def test_bills_of_a_store_share_a_folder(spark, landing, scratch):
+    bills = streaming.run_bill_totals(spark, landing, f"{scratch}/out", f"{scratch}/ck")
+    assert bills.count() == 120
+    assert len(list(Path(scratch).glob("out/bills/rows/run=*/block=*"))) == 1
+
+
 def test_hourly_sales_keep_few_state_partitions_and_months(spark, landing, scratch, many_tasks):
     hourly = streaming.run_hourly_category_sales(spark, landing, f"{scratch}/out", f"{scratch}/ck")
     assert hourly.agg(F.sum("lines")).first()[0] == 120

@@ -69,6 +69,16 @@ def storage_block(number: str = "number") -> Column:
     return (group * GROUP_BLOCKS + block).cast("bigint")
 
 
+# A stored table keeps this many neighbouring blocks in one folder, over a million
+# bills of a store, so that its files stay large and few.
+FOLDER_BLOCKS = 128
+
+
+def storage_folder() -> Column:
+    """The ``block`` under which the stored tables keep a bill."""
+    return F.floor(storage_block() / FOLDER_BLOCKS).cast("bigint")
+
+
 def current_table(spark: SparkSession, table: str) -> BlockTable:
     """The stored current lines at ``table``."""
     return BlockTable(spark, table, ", ".join(
@@ -82,7 +92,7 @@ def merge_batch_into_table(spark: SparkSession, batch: DataFrame, table: str) ->
     exported_at replaces a stored line and an earlier one never does, so a
     restarted job may repeat its last batch.
     """
-    lines = mergeable(batch).select(*RAW_COLUMNS).withColumn("block", storage_block())
+    lines = mergeable(batch).select(*RAW_COLUMNS).withColumn("block", storage_folder())
     current_table(spark, table).merge(
         lines, lambda stored, new: latest_per_key(stored.unionByName(new), [*LINE_KEY, "block"], "exported_at"))
 
@@ -100,6 +110,6 @@ def bill_table(spark: SparkSession, table: str) -> BlockTable:
 def refresh_bill_table(spark: SparkSession, batch: DataFrame, lines: str, table: str) -> None:
     """Total anew, from the stored lines at ``lines``, the bills in the blocks
     that a merged batch touched, and replace these blocks of the bill table."""
-    touched = mergeable(batch).select(storage_block().alias("block")).distinct()
+    touched = mergeable(batch).select(storage_folder().alias("block")).distinct()
     stored = current_table(spark, lines).read(touched)
-    bill_table(spark, table).replace(bill_totals(stored).withColumn("block", storage_block()))
+    bill_table(spark, table).replace(bill_totals(stored).withColumn("block", storage_folder()))
