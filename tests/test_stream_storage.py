@@ -63,3 +63,8 @@ def test_payment_matches_keep_few_state_partitions(spark, landing, scratch, many
     matches = streaming.run_payment_matches(spark, landing, f"{scratch}/paid", f"{scratch}/out", f"{scratch}/ck")
     assert matches.where("matched").count() == 120
     assert len(list(Path(scratch).glob("ck/state/0/[0-9]*"))) == 16
+
+
+def test_distinct_lines_store_one_file_for_a_day(spark, landing, scratch, many_tasks):
+    assert streaming.run_dedup(spark, landing, f"{scratch}/out", f"{scratch}/ck").count() == 120
+    assert len(list(Path(scratch).glob("out/exported_day=*/_batch=0/*.parquet"))) == DAYS

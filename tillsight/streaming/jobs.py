@@ -97,6 +97,8 @@ def run_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str,
         seen = new.unionByName(stored).groupBy(*RAW_COLUMNS, "exported_day").agg(
             F.count(F.when(F.col("_batch") != batch_id, 1)).alias("before"))
         fresh = seen.where("before = 0").drop("before").withColumn("_batch", F.lit(batch_id).cast("long"))
+        # Each day is put together first, else every task would write a file for every day.
+        fresh = fresh.hint("rebalance", F.col("exported_day"))
         fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(out)
 
     run_to_end(
