@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillsight import streaming
+from tillsight.plans import current
 from tillsight.settings import RAW_COLUMNS
 
 DAYS = 3
@@ -65,6 +66,12 @@ def test_payment_matches_keep_few_state_partitions(spark, landing, scratch, many
     assert len(list(Path(scratch).glob("ck/state/0/[0-9]*"))) == 16
 
 
+def test_current_lines_of_a_store_share_a_folder(spark, landing, scratch):
+    current.merge_batch_into_table(spark, spark.read.parquet(landing), f"{scratch}/table")
+    assert current.read_current_table(spark, f"{scratch}/table").count() == 120
+    assert len(list(Path(scratch).glob("table/rows/run=*/block=*"))) == 1
+
+
 def test_distinct_lines_store_one_file_for_a_day(spark, landing, scratch, many_tasks):
     assert streaming.run_dedup(spark, landing, f"{scratch}/out", f"{scratch}/ck").count() == 120
     assert len(list(Path(scratch).glob("out/exported_day=*/_batch=0/*.parquet"))) == DAYS
