@@ -75,3 +75,21 @@ def test_current_lines_of_a_store_share_a_folder(spark, landing, scratch):
 def test_distinct_lines_store_one_file_for_a_day(spark, landing, scratch, many_tasks):
     assert streaming.run_dedup(spark, landing, f"{scratch}/out", f"{scratch}/ck").count() == 120
     assert len(list(Path(scratch).glob("out/exported_day=*/_batch=0/*.parquet"))) == DAYS
+
+
+def test_a_correction_does_not_rewrite_its_block(spark, landing, scratch):
+    lines, table = spark.read.parquet(landing), f"{scratch}/table"
+    current.merge_batch_into_table(spark, lines, table)
+    written = lambda: {p: spark.read.parquet(str(p)).count() for p in Path(table, "rows").glob("run=*")}
+    for day in range(1, current.MERGED_RUNS + 1):
+        before = written()
+        fixed = lines.where("number = 'S/25/5000'").withColumns({
+            "exported_at": F.expr(f"timestamp'2025-06-01' + make_interval(0, 0, 0, {day})"), "totalAmount": F.lit(str(day))})
+        current.merge_batch_into_table(spark, fixed, table)
+        # The block is merged into one run when it holds enough of them.
+        merged = day == current.MERGED_RUNS
+        assert [n for p, n in written().items() if p not in before] == [120 if merged else 1]
+        now = current.read_current_table(spark, table)
+        assert now.count() == 120
+        assert [r.totalAmount for r in now.where("number = 'S/25/5000'").collect()] == [str(day)]
+    assert current.current_table(spark, table).read().count() == 120

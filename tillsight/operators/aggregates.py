@@ -113,10 +113,11 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     A max over a struct is an ordinary aggregate with map-side partial
     aggregation, so a key with a huge number of versions is reduced inside
     each task instead of being sorted in one. Rows tied on ``order_col`` are
-    resolved by the remaining columns, so the result is repeatable.
+    resolved by the remaining columns, so the result is repeatable. The rows are
+    sorted to be grouped; a hash comes first, as keys often share a long beginning.
     """
     rest = [c for c in df.columns if c not in keys and c != order_col]
     best = F.max(F.struct(F.col(order_col), *[F.col(c) for c in rest])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(
+    return df.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(best).select(
         *keys, *[F.col("_best")[c].alias(c) for c in [order_col] + rest]
     ).select(*df.columns)

@@ -73,6 +73,11 @@ def storage_block(number: str = "number") -> Column:
 # bills of a store, so that its files stay large and few.
 FOLDER_BLOCKS = 128
 
+# Export batches that a block takes before its lines are merged into one run. Late lines
+# and corrections touch old blocks in every batch; rewriting these each time would cost
+# far more than the batch itself.
+MERGED_RUNS = 4
+
 
 def storage_folder() -> Column:
     """The ``block`` under which the stored tables keep a bill."""
@@ -80,26 +85,31 @@ def storage_folder() -> Column:
 
 
 def current_table(spark: SparkSession, table: str) -> BlockTable:
-    """The stored current lines at ``table``."""
+    """The stored lines at ``table``, some of them in several versions."""
     return BlockTable(spark, table, ", ".join(
         f"{c} {'timestamp' if c == 'exported_at' else 'string'}" for c in RAW_COLUMNS))
 
 
+def _latest(lines: DataFrame) -> DataFrame:
+    return latest_per_key(lines, [*LINE_KEY, "block"], "exported_at")
+
+
 def merge_batch_into_table(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Merge one export batch into the stored current table at ``table``.
 
-    Only the blocks that the batch touches are read and replaced. A later
-    exported_at replaces a stored line and an earlier one never does, so a
-    restarted job may repeat its last batch.
+    The batch is stored by block. Blocks that already hold ``MERGED_RUNS`` runs are
+    merged with it and replaced; the others are merged when they are read. A later
+    exported_at replaces a stored line and an earlier one never does, so a restarted
+    job may repeat its last batch.
     """
     lines = mergeable(batch).select(*RAW_COLUMNS).withColumn("block", storage_folder())
-    current_table(spark, table).merge(
-        lines, lambda stored, new: latest_per_key(stored.unionByName(new), [*LINE_KEY, "block"], "exported_at"))
+    current_table(spark, table).merge(lines, lambda stored, new: _latest(stored.unionByName(new)), runs=MERGED_RUNS)
 
 
-def read_current_table(spark: SparkSession, table: str) -> DataFrame:
-    """The stored current table without its storage column."""
-    return current_table(spark, table).read().select(*RAW_COLUMNS)
+def read_current_table(spark: SparkSession, table: str, blocks: DataFrame | None = None) -> DataFrame:
+    """The latest version of every stored line, without its storage column; of all
+    blocks or of those that ``blocks`` names."""
+    return _latest(current_table(spark, table).read(blocks)).select(*RAW_COLUMNS)
 
 
 def bill_table(spark: SparkSession, table: str) -> BlockTable:
@@ -111,5 +121,5 @@ def refresh_bill_table(spark: SparkSession, batch: DataFrame, lines: str, table:
     """Total anew, from the stored lines at ``lines``, the bills in the blocks
     that a merged batch touched, and replace these blocks of the bill table."""
     touched = mergeable(batch).select(storage_folder().alias("block")).distinct()
-    stored = current_table(spark, lines).read(touched)
+    stored = read_current_table(spark, lines, touched)
     bill_table(spark, table).replace(bill_totals(stored).withColumn("block", storage_folder()))

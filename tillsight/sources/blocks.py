@@ -2,7 +2,7 @@
 
 Rows lie in ``rows/run=<id>/block=<n>/``. Each change writes the blocks it
 touches to a new run, then a new numbered table under ``index/`` that names the
-run in force for every block. Nothing stored is overwritten: until the index is
+runs in force for every block. Nothing stored is overwritten: until the index is
 complete, readers see the table as it was. Runs that no index in use names can be
 removed by whoever owns the folder. A table takes one writer at a time.
 """
@@ -24,7 +24,7 @@ class BlockTable:
         self.spark, self.path, self.columns = spark, path, f"{columns}, block long"
 
     def _index(self) -> tuple[DataFrame | None, int]:
-        """Blocks with their run, if any were ever written, and the next number."""
+        """Blocks with their runs, if any were ever written, and the next number."""
         folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/index")
         files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
         found = files.listStatus(folder) if files.exists(folder) else []
@@ -48,18 +48,38 @@ class BlockTable:
         if index is not None and blocks is not None:
             index = index.join(blocks.select("block").distinct(), "block", "left_semi")
         live = [] if index is None else [f"run={r.run}/block={r.block}" for r in index.collect()]
-        return self._rows(live).drop("run") if live else self.spark.createDataFrame([], self.columns)
+        return self._rows(live).drop("run") if live else self._empty()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Put ``rows`` in place of everything stored in their blocks."""
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.columns)
+
+    def _store(self, rows: DataFrame, kept: DataFrame | None = None) -> None:
+        """Write ``rows`` as a new run, in place of what their blocks hold or, in the
+        blocks that ``kept`` names, beside it."""
         run = uuid.uuid4().hex
         rows.hint("rebalance", F.col("block")).write.partitionBy("block").parquet(f"{self.path}/rows/run={run}")
         new = self._rows([f"run={run}"]).select("block", "run").distinct()
         index, number = self._index()
         if index is not None:
-            new = index.join(new, "block", "left_anti").unionByName(new)
+            replaced = new if kept is None else new.join(kept, "block", "left_anti")
+            new = index.join(replaced, "block", "left_anti").unionByName(new)
         new.write.parquet(f"{self.path}/index/{number}")
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the blocks of ``rows`` by ``combine(stored rows of these blocks, rows)``."""
-        self.replace(combine(self.read(rows), rows))
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in place of everything stored in their blocks."""
+        self._store(rows)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], runs: int = 1) -> None:
+        """Replace the blocks of ``rows`` by ``combine(stored rows of these blocks, rows)``.
+
+        With more ``runs``, a block takes that many before they are combined into one;
+        until then new rows lie beside the stored ones, and readers combine them.
+        """
+        index, _ = self._index()
+        if index is None or runs == 1:
+            self._store(combine(self.read(rows), rows))
+            return
+        held = index.groupBy("block").count()
+        full = held.where(F.col("count") >= runs).select("block")
+        stored = self._empty() if full.isEmpty() else self.read(full.join(rows.select("block").distinct(), "block", "left_semi"))
+        self._store(combine(stored, rows), held.where(F.col("count") < runs).select("block"))
