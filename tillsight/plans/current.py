@@ -94,22 +94,21 @@ def _latest(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines, [*LINE_KEY, "block"], "exported_at")
 
 
-def merge_batch_into_table(spark: SparkSession, batch: DataFrame, table: str) -> None:
+def merge_batch_into_table(spark: SparkSession, batch: DataFrame, table: str, runs: int = MERGED_RUNS) -> None:
     """Merge one export batch into the stored current table at ``table``.
 
-    The batch is stored by block. Blocks that already hold ``MERGED_RUNS`` runs are
+    The batch is stored by block. Blocks that already hold ``runs`` runs are
     merged with it and replaced; the others are merged when they are read. A later
     exported_at replaces a stored line and an earlier one never does, so a restarted
     job may repeat its last batch.
     """
     lines = mergeable(batch).select(*RAW_COLUMNS).withColumn("block", storage_folder())
-    current_table(spark, table).merge(lines, lambda stored, new: _latest(stored.unionByName(new)), runs=MERGED_RUNS)
+    current_table(spark, table).merge(lines, lambda stored, new: _latest(stored.unionByName(new)), runs)
 
 
-def read_current_table(spark: SparkSession, table: str, blocks: DataFrame | None = None) -> DataFrame:
-    """The latest version of every stored line, without its storage column; of all
-    blocks or of those that ``blocks`` names."""
-    return _latest(current_table(spark, table).read(blocks)).select(*RAW_COLUMNS)
+def read_current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The latest version of every stored line, without its storage column."""
+    return _latest(current_table(spark, table).read()).select(*RAW_COLUMNS)
 
 
 def bill_table(spark: SparkSession, table: str) -> BlockTable:
@@ -119,7 +118,8 @@ def bill_table(spark: SparkSession, table: str) -> BlockTable:
 
 def refresh_bill_table(spark: SparkSession, batch: DataFrame, lines: str, table: str) -> None:
     """Total anew, from the stored lines at ``lines``, the bills in the blocks
-    that a merged batch touched, and replace these blocks of the bill table."""
+    that a batch touched, and replace these blocks of the bill table. The batch must
+    have been merged with ``runs=1``, which leaves one version of each line there."""
     touched = mergeable(batch).select(storage_folder().alias("block")).distinct()
-    stored = read_current_table(spark, lines, touched)
+    stored = current_table(spark, lines).read(touched)
     bill_table(spark, table).replace(bill_totals(stored).withColumn("block", storage_folder()))

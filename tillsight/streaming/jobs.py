@@ -181,7 +181,7 @@ def run_bill_totals(spark: SparkSession, landing: str, out: str, checkpoint: str
     lines, bills = f"{out}/lines", f"{out}/bills"
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        merge_batch_into_table(spark, batch, lines)
+        merge_batch_into_table(spark, batch, lines, runs=1)
         refresh_bill_table(spark, batch, lines, bills)
 
     run_to_end(
@@ -241,9 +241,9 @@ def run_incremental_daily(spark: SparkSession, landing: str, out: str, checkpoin
 def run_upsert_current(spark: SparkSession, landing: str, table: str, checkpoint: str,
                        files_per_batch: int | None = None) -> DataFrame:
     """Merge each landed export batch into the stored current table, keeping
-    the latest version of every bill line. Each micro-batch rewrites only the
-    storage blocks it touches; replaying a batch after a restart leaves the
-    table unchanged."""
+    the latest version of every bill line. A storage block is rewritten only once
+    it has taken several batches; replaying a batch after a restart leaves the
+    result unchanged."""
     q = (
         read_feed(spark, landing, files_per_batch).writeStream
         .option("checkpointLocation", checkpoint)
