@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillsight import streaming
 from tillsight.plans import current
 from tillsight.settings import RAW_COLUMNS
+from tillsight.streaming import jobs
+from tillsight.streaming.feed import run_to_end
 
 DAYS = 3
 
@@ -58,6 +60,15 @@ def test_hourly_sales_keep_few_state_partitions_and_months(spark, landing, scrat
     assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
 
 
+def test_running_sums_are_updated_once_for_a_batch(spark, landing, scratch, monkeypatch):
+    queries = []
+    monkeypatch.setattr(jobs, "run_to_end", lambda query: queries.append(query) or run_to_end(query))
+    streaming.run_hourly_category_sales(spark, landing, f"{scratch}/out", f"{scratch}/ck")
+    spark.read.parquet(landing).withColumn("number", F.lit("S/25/1")).write.mode("append").parquet(landing)
+    streaming.run_hourly_category_sales(spark, landing, f"{scratch}/out", f"{scratch}/ck")
+    assert [q.lastProgress["stateOperators"][0]["numRowsUpdated"] for q in queries] == [DAYS, DAYS]
+
+
 def test_payment_matches_keep_few_state_partitions(spark, landing, scratch, many_tasks):
     paid = spark.read.parquet(landing).selectExpr("1L AS payment_id", "number", "'UPI' AS tender", "cast(10 AS decimal(14,2)) AS amount", "exported_at AS paid_at")
     paid.write.parquet(f"{scratch}/paid")

@@ -51,7 +51,8 @@ class BlockTable:
         return self._rows(live).drop("run") if live else self._empty()
 
     def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.columns)
+        # The filter lets Spark drop the table from a plan instead of starting tasks for it.
+        return self.spark.createDataFrame([], self.columns).where("false")
 
     def _store(self, rows: DataFrame, kept: DataFrame | None = None) -> None:
         """Write ``rows`` as a new run, in place of what their blocks hold or, in the

@@ -142,9 +142,9 @@ def run_hourly_category_sales(spark: SparkSession, landing: str, out: str, check
 
     def process(batch: DataFrame, _batch_id: int) -> None:
         month = F.year("hour_start") * 12 + F.month("hour_start")
-        rows = batch.withColumn("block", month.cast("long")).persist()
+        # Computed once: each further reading would update and store the running sums again.
+        rows = batch.withColumn("block", month.cast("long")).localCheckpoint()
         table.merge(rows, lambda stored, new: stored.join(new, ["hour_start", "category"], "left_anti").unionByName(new))
-        rows.unpersist()
 
     with few_state_partitions(spark):
         q = (
